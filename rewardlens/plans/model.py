@@ -142,27 +142,27 @@ def invalid_money_rows(receipt_docs: DataFrame) -> DataFrame:
     return flat.where(F.col("text").isNotNull() & parse_decimal_text("text").isNull())
 
 
-def _root(spark: SparkSession, out_dir: str | None) -> str:
-    return out_dir or default_output_root(spark)
+def _root(spark: SparkSession, export_dir: str, out_dir: str | None) -> str:
+    return out_dir or default_output_root(spark, export_dir)
 
 
 def build_brand(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the brand table and return it as saved."""
-    root = _root(spark, out_dir)
+    root = _root(spark, export_dir, out_dir)
     save_table(brand_table(read_export(spark, export_dir, "brand_docs")), root, "brand")
     return read_table(spark, root, "brand")
 
 
 def build_user(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the user table (copies kept) and return it as saved."""
-    root = _root(spark, out_dir)
+    root = _root(spark, export_dir, out_dir)
     save_table(user_table(read_export(spark, export_dir, "user_docs")), root, "user")
     return read_table(spark, root, "user")
 
 
 def build_receipt(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the receipt table and the invalid money list; return the receipt table."""
-    root = _root(spark, out_dir)
+    root = _root(spark, export_dir, out_dir)
     docs = read_export(spark, export_dir, "receipt_docs")
     save_table(receipt_table(docs), root, "receipt")
     save_table(invalid_money_rows(docs), root, "invalid_money_text")
@@ -172,7 +172,7 @@ def build_receipt(spark: SparkSession, export_dir: str, out_dir: str | None = No
 def build_receipt_item(spark: SparkSession, export_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Save the receipt item table with dense ids and return it as saved."""
-    root = _root(spark, out_dir)
+    root = _root(spark, export_dir, out_dir)
     checkpoint_dir(spark, root)
     docs = read_export(spark, export_dir, "receipt_docs")
     save_table(receipt_item_table(docs), root, "receiptitem")
@@ -193,7 +193,7 @@ def load_model(spark: SparkSession, export_dir: str, out_dir: str | None = None)
     replaced whole; a rerun produces identical tables and item ids.
     Returns one row per table with the saved row count.
     """
-    root = _root(spark, out_dir)
+    root = _root(spark, export_dir, out_dir)
     checkpoint_dir(spark, root)
     brands = read_export(spark, export_dir, "brand_docs")
     users = read_export(spark, export_dir, "user_docs")

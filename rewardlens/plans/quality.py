@@ -425,6 +425,6 @@ def quality_findings(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all quality checks and save one findings table, replacing the last run."""
-    root = out_dir or default_output_root(spark)
+    root = out_dir or default_output_root(spark, export_dir)
     save_table(quality_findings(spark, export_dir).coalesce(1), root, "quality_findings")
     return read_table(spark, root, "quality_findings")

@@ -14,6 +14,7 @@ pruning and filter pushdown into the scan.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +42,15 @@ def register_views(spark: SparkSession, root: str,
         read_export(spark, root, name).createOrReplaceTempView(name)
 
 
-def default_output_root(spark: SparkSession) -> str:
+def default_output_root(spark: SparkSession, export_dir: str) -> str:
     """Where jobs save tables when the caller names no folder.
 
     This is a folder under the session's warehouse directory, which on a
-    cluster is shared storage that every executor can reach.
+    cluster is shared storage that every executor can reach.  Each export
+    folder gets its own model folder, so models of different exports never
+    mix.
     """
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return posixpath.join(warehouse, "rewardlens")
+    source = export_dir.rstrip("/")
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
+    return posixpath.join(warehouse, "rewardlens", f"{posixpath.basename(source)}-{tag}")

@@ -3,11 +3,16 @@
 Tables are Parquet datasets, each replaced whole by a job run.  Spark's
 file committer only publishes task output at job commit, so readers never
 see a half-written run, and a rerun overwrites the table in full.
+
+A merge job reads the very table it replaces.  ``merge_table`` first writes
+the merged rows to a staging folder created by this run, replaces the
+table from that copy, and then removes the staging folder.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,3 +35,25 @@ def save_table(df: DataFrame, root: str, name: str,
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a saved model table."""
     return spark.read.parquet(table_path(root, name))
+
+
+def _fs_and_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """True when a committed table ``name`` exists under ``root``."""
+    fs, hpath = _fs_and_path(spark, posixpath.join(table_path(root, name), "_SUCCESS"))
+    return bool(fs.exists(hpath))
+
+
+def merge_table(spark: SparkSession, merged: DataFrame, root: str, name: str) -> str:
+    """Replace table ``name`` with ``merged``, which may read that same table."""
+    staging_name = f"_staging_{name}_{uuid.uuid4().hex}"
+    save_table(merged, root, staging_name)
+    save_table(read_table(spark, root, staging_name), root, name)
+    fs, hpath = _fs_and_path(spark, table_path(root, staging_name))
+    fs.delete(hpath, True)
+    return table_path(root, name)
