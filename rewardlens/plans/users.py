@@ -96,29 +96,51 @@ def salvage_user_export(spark: SparkSession, export_dir: str,
     return saved.select(*SALVAGE_COLUMNS)
 
 
-def merge_users(base: DataFrame, salvaged_ok: DataFrame) -> DataFrame:
-    """One row per user id: export lines beat the base table, later lines win.
+# Precedence of a user document: export lines (rank 1) beat the user export
+# documents (rank 0); among export lines the greater (file, line) wins.
+PROVENANCE = ["source_rank", "source_file", "source_line"]
+
+
+def versions_from_docs(users: DataFrame) -> DataFrame:
+    """User model rows as versions of the lowest precedence."""
+    return users.select(F.lit(0).alias("source_rank"),
+                        F.lit(None).cast("string").alias("source_file"),
+                        F.lit(None).cast("long").alias("source_line"), *model.USER_COLUMNS)
+
+
+def versions_from_lines(salvaged_ok: DataFrame) -> DataFrame:
+    """Recovered export lines as versions ranked by (file name, line number)."""
+    return salvaged_ok.select(F.lit(1).alias("source_rank"), F.col("file_name").alias("source_file"),
+                              F.col("line_no").alias("source_line"), *model.USER_COLUMNS)
+
 
-    ``base`` has the user model columns; ``salvaged_ok`` has those plus
-    ``file_name`` and ``line_no``.  The winning document supplies all
-    columns, so a field it lacks is NULL even if an older one had it.
+def merge_versions(versions: DataFrame) -> DataFrame:
+    """One row per user id: its highest-precedence version, provenance kept.
+
+    The winning document supplies all columns, so a field it lacks is NULL
+    even if an older document had it.  Merging a version set with itself
+    changes nothing, so a merge can be rerun safely.
     """
-    values = model.USER_COLUMNS[1:]
-    from_base = base.select(F.lit(0).alias("_rank"), F.lit(None).cast("string").alias("_file"),
-                            F.lit(None).cast("long").alias("_line"), *model.USER_COLUMNS)
-    from_export = salvaged_ok.select(F.lit(1).alias("_rank"), F.col("file_name").alias("_file"),
-                                     F.col("line_no").alias("_line"), *model.USER_COLUMNS)
-    merged = latest_by(from_base.unionByName(from_export), ["user_id"],
-                       ["_rank", "_file", "_line"], values)
-    return merged.select(*model.USER_COLUMNS)
+    return latest_by(versions.select(*PROVENANCE, *model.USER_COLUMNS), ["user_id"],
+                     PROVENANCE, model.USER_COLUMNS[1:]).select(*PROVENANCE, *model.USER_COLUMNS)
+
+
+def merge_users(base: DataFrame, salvaged_ok: DataFrame) -> DataFrame:
+    """User model rows of ``base`` merged with recovered export lines."""
+    if "source_rank" in base.columns:
+        base_versions = base.select(*PROVENANCE, *model.USER_COLUMNS)
+    else:
+        base_versions = versions_from_docs(base)
+    return merge_versions(base_versions.unionByName(versions_from_lines(salvaged_ok)))
 
 
 def upsert_users(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the recovered export into the saved user table by user id.
 
-    The base is the saved ``user_current`` table when one exists, else the
-    user documents.  Rejected lines are never applied, and merging the same
-    export again gives the same table.
+    The base is the saved ``user_current`` table when one exists (it keeps
+    each row's provenance, so later merges still rank documents correctly),
+    else the user documents.  Rejected lines are never applied, and merging
+    the same export again gives the same table.
     """
     root = _root(spark, export_dir, out_dir)
     if table_exists(spark, root, "user_current"):
@@ -128,7 +150,7 @@ def upsert_users(spark: SparkSession, export_dir: str, out_dir: str | None = Non
     lines = salvage_lines(read_export(spark, export_dir, "user_export_lines"))
     ok = lines.where(F.col("status") == "ok")
     merge_table(spark, merge_users(base, ok), root, "user_current")
-    return read_table(spark, root, "user_current")
+    return read_table(spark, root, "user_current").select(*model.USER_COLUMNS)
 
 
 def dedupe_users(spark: SparkSession, export_dir: str) -> DataFrame:
