@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rewardlens.functions.columns import epoch_ms_to_ntz, nested_oid, parse_decimal_text
 from rewardlens.functions.items import ITEM_FIELDS, MONEY_ITEM_FIELDS, item_model_columns
-from rewardlens.operators.dense_ids import with_dense_ids
-from rewardlens.operators.items import explode_items, items_column
+from rewardlens.operators.dense_ids import with_running_offsets
+from rewardlens.operators.items import ITEM_LIST, explode_items, items_column
 from rewardlens.session import checkpoint_dir
 from rewardlens.sources.exports import default_output_root, read_export
 from rewardlens.sources.sinks import read_table, save_table
@@ -98,22 +99,53 @@ def receipt_items_unnumbered(receipt_docs: DataFrame, fields=None) -> DataFrame:
     """Item rows with ``receipt_id``, ``item_position`` and typed item columns."""
     exploded = explode_items(receipt_docs, fields, keep=[F.col("_id").alias("receipt_id")])
     return exploded.select("receipt_id", "item_position",
-                           *item_model_columns(F.col("item"), fields),
-                           F.to_json("item").alias("_item_json"))
+                           *item_model_columns(F.col("item"), fields))
 
 
-def receipt_item_table(receipt_docs: DataFrame, fields=None,
-                       num_ranges: int | None = None) -> DataFrame:
-    """Item rows with dense ids 1..N ordered by receipt id, then list position.
+def _list_key(receipt_docs: DataFrame):
+    """A cheap per-document key that separates documents sharing a receipt id."""
+    return F.xxhash64(F.col(ITEM_LIST))
+
+
+def _list_length(receipt_docs: DataFrame):
+    if isinstance(receipt_docs.schema[ITEM_LIST].dataType, T.ArrayType):
+        n = F.size(F.col(ITEM_LIST))
+    else:
+        n = F.json_array_length(F.col(ITEM_LIST))
+    return F.greatest(F.coalesce(n, F.lit(0)), F.lit(0))
+
 
-    The item's own JSON is a last sort key, so even repeated receipt ids
-    give a total order and rerun-stable ids.
+def item_id_offsets(receipt_docs: DataFrame, num_ranges: int | None = None) -> DataFrame:
+    """(receipt_id, _doc_key, _offset): items numbered before each receipt document.
+
+    Documents are ordered by receipt id (then by the list's hash, which only
+    matters if an id repeats); an item's id is its document's offset plus
+    its 1-based position.  Only these small key rows are range-partitioned
+    and checkpointed.
     """
-    items = receipt_items_unnumbered(receipt_docs, fields)
-    numbered = with_dense_ids(items, ["receipt_id", "item_position", "_item_json"],
-                              "receipt_item_id", num_ranges)
+    keys = receipt_docs.select(F.col("_id").alias("receipt_id"),
+                               _list_key(receipt_docs).alias("_doc_key"),
+                               _list_length(receipt_docs).alias("_n"))
+    # The key rows are materialised once, so the list text is tokenised by
+    # one pass instead of by both the range sampling and the numbering pass.
+    keys = keys.where(F.col("_n") > 0).checkpoint(eager=True)
+    offsets = with_running_offsets(keys, ["receipt_id", "_doc_key"], "_n", "_offset", num_ranges)
+    return offsets.drop("_n")
+
+
+def receipt_item_table(receipt_docs: DataFrame, fields=None,
+                       num_ranges: int | None = None) -> DataFrame:
+    """Item rows with dense ids 1..N ordered by receipt id, then list position."""
+    offsets = item_id_offsets(receipt_docs, num_ranges)
+    docs = receipt_docs.select("_id", ITEM_LIST, _list_key(receipt_docs).alias("_doc_key"))
+    keyed = docs.join(offsets, (docs["_id"] == offsets["receipt_id"])
+                      & (docs["_doc_key"] == offsets["_doc_key"])).drop(offsets["_doc_key"])
+    keyed = keyed.drop("receipt_id")
+    exploded = explode_items(keyed, fields, keep=[F.col("_id").alias("receipt_id"), "_offset"])
     model = [m for raw, m, _ in ITEM_FIELDS if fields is None or raw in set(fields)]
-    return numbered.select("receipt_item_id", "receipt_id", *model)
+    return exploded.select(
+        (F.col("_offset") + F.col("item_position")).alias("receipt_item_id"), "receipt_id",
+        *item_model_columns(F.col("item"), fields)).select("receipt_item_id", "receipt_id", *model)
 
 
 def invalid_money_rows(receipt_docs: DataFrame) -> DataFrame:

@@ -244,14 +244,26 @@ def case_variant_brand_codes(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def unidentified_items(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Items with a NULL barcode or the item-not-found barcode, with model ids."""
+    """Items with a NULL barcode or the item-not-found barcode, with model ids.
+
+    Ids are the same as the item table's: receipt-level offsets plus the
+    item position.  The flagged items are filtered before they meet the
+    offsets, so only they are shuffled.
+    """
     receipts = _docs(spark, export_dir, "receipt_docs")
-    items = model.receipt_item_table(
-        receipts, ["barcode", "description", "brandCode", "finalPrice"])
-    flagged = items.where(F.col("barcode").isNull()
-                          | (F.col("barcode") == ITEM_NOT_FOUND_BARCODE))
-    return flagged.select("receipt_item_id", "receipt_id", "barcode", "description",
-                          "brand_code", "final_price")
+    offsets = model.item_id_offsets(receipts)
+    fields = ["barcode", "description", "brandCode", "finalPrice"]
+    keyed = receipts.select("_id", "rewardsReceiptItemList",
+                            F.xxhash64("rewardsReceiptItemList").alias("_doc_key"))
+    items = explode_items(keyed, fields, keep=[F.col("_id").alias("receipt_id"), "_doc_key"])
+    flagged = items.where(F.col("item.barcode").isNull()
+                          | (F.col("item.barcode") == ITEM_NOT_FOUND_BARCODE))
+    joined = flagged.join(offsets, ["receipt_id", "_doc_key"])
+    return joined.select(
+        (F.col("_offset") + F.col("item_position")).alias("receipt_item_id"), "receipt_id",
+        F.col("item.barcode").alias("barcode"), F.col("item.description").alias("description"),
+        F.col("item.brandCode").alias("brand_code"),
+        parse_decimal_text(F.col("item.finalPrice")).alias("final_price"))
 
 
 def compare_join_keys(spark: SparkSession, export_dir: str) -> DataFrame:

@@ -28,11 +28,32 @@ def export_path(root: str, name: str) -> str:
     return posixpath.join(root, f"{name}.parquet")
 
 
+# Exports whose rows carry JSON text that every job parses.
+PARSE_HEAVY = ("receipt_docs",)
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than cores.
+
+    Parsing item-list JSON is the CPU-heavy step of most jobs.  A large
+    export splits into many more scan tasks than there are cores, and is
+    returned unchanged; a small one (say a single file with few row groups)
+    is round-robin repartitioned to the default parallelism first.  Filters
+    and column pruning still reach the scan below the repartition.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_export(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one export dataset from the folder ``root``."""
     if name not in EXPORT_TABLES:
         raise ValueError(f"unknown export {name!r}; expected one of {EXPORT_TABLES}")
-    return spark.read.parquet(export_path(root, name))
+    df = spark.read.parquet(export_path(root, name))
+    return spread_for_parsing(df) if name in PARSE_HEAVY else df
 
 
 def register_views(spark: SparkSession, root: str,

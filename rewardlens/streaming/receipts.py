@@ -73,7 +73,7 @@ def ingested_receipts(spark: SparkSession, root: str) -> DataFrame:
 def ingested_items(spark: SparkSession, root: str) -> DataFrame:
     """The item table written by the ingest stream (build_receipt_item columns)."""
     empty_items = model.receipt_items_unnumbered(
-        spark.createDataFrame([], _raw_receipt_schema())).drop("item_position", "_item_json")
+        spark.createDataFrame([], _raw_receipt_schema())).drop("item_position")
     schema = T.StructType([T.StructField("receipt_item_id", T.LongType()),
                            *empty_items.schema.fields])
     return read_batches(spark, posixpath.join(root, "receiptitem"), schema) \
