@@ -11,20 +11,26 @@ code is NULL get the predicted code and its posterior probability.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.ml.functions import vector_to_array
 
 from rewardlens.functions.columns import parse_decimal_text
 from rewardlens.operators.items import explode_items
-from rewardlens.sources.exports import read_export
+from rewardlens.session import checkpoint_dir
+from rewardlens.sources.exports import default_output_root, read_export
 
 # Width of the hashed token vector.
 NUM_FEATURES = 1 << 14
 
+# Candidate additive smoothing values, chosen by held-out accuracy.
+SMOOTHING_GRID = (1.0, 0.1, 0.01)
+
 FEATURE_FIELDS = ["brandCode", "description", "barcode", "userFlaggedBarcode", "finalPrice"]
 
 
@@ -52,21 +58,36 @@ def item_tokens(receipt_docs: DataFrame) -> DataFrame:
         .alias("tokens"))
 
 
-def fit_brand_code_model(labeled: DataFrame, smoothing: float = 1.0) -> PipelineModel:
-    """Fit the token naive Bayes model on items with a known brand code."""
-    indexer = StringIndexer(inputCol="brand_code", outputCol="label", handleInvalid="skip")
+def fit_brand_code_model(labeled: DataFrame,
+                         smoothing: tuple[float, ...] = SMOOTHING_GRID) -> PipelineModel:
+    """Fit the token naive Bayes model on items with a known brand code.
+
+    The additive smoothing is chosen on a held-out fifth of the labeled
+    items: strong smoothing falls back to the code prior when tokens carry
+    little signal, weak smoothing lets a rare but telling token (a barcode)
+    decide.
+    """
+    indexer = StringIndexer(inputCol="brand_code", outputCol="label",
+                            handleInvalid="skip").fit(labeled)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)
-    bayes = NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing,
-                       modelType="multinomial")
-    return Pipeline(stages=[indexer, hashing, bayes]).fit(labeled)
+    features = hashing.transform(indexer.transform(labeled))
+    bayes = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial")
+    grid = ParamGridBuilder().addGrid(bayes.smoothing, list(smoothing)).build()
+    search = TrainValidationSplit(
+        estimator=bayes, estimatorParamMaps=grid, trainRatio=0.8, seed=17,
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"))
+    best = search.fit(features).bestModel
+    return PipelineModel(stages=[indexer, hashing, best])
 
 
 def predict_brand_codes(model: PipelineModel, items: DataFrame) -> DataFrame:
     """Add ``inferred_brand_code`` and ``confidence`` (posterior of that code)."""
-    labels = model.stages[0].labels
+    indexer, hashing, bayes = model.stages
     to_code = IndexToString(inputCol="prediction", outputCol="inferred_brand_code",
-                            labels=labels)
-    scored = to_code.transform(model.transform(items))
+                            labels=indexer.labels)
+    # The label indexer is a training stage only: applying it would drop the
+    # very items whose code is missing.
+    scored = to_code.transform(bayes.transform(hashing.transform(items)))
     return scored.withColumn("confidence", F.array_max(vector_to_array("probability"))) \
         .drop("features", "rawPrediction", "probability", "prediction")
 
@@ -79,6 +100,9 @@ def infer_item_brand_code(spark: SparkSession, export_dir: str) -> DataFrame:
     brand_code_filled (the known or inferred code) and is_inferred.
     """
     items = item_tokens(read_export(spark, export_dir, "receipt_docs"))
+    # Training passes over the tokens several times; materialise them once.
+    checkpoint_dir(spark, default_output_root(spark, export_dir))
+    items = items.checkpoint(eager=True)
     model = fit_brand_code_model(items.where(F.col("brand_code").isNotNull()))
     missing = predict_brand_codes(model, items.where(F.col("brand_code").isNull()))
     known = items.where(F.col("brand_code").isNotNull()).select(
