@@ -25,6 +25,9 @@ from rewardlens.sources.sinks import read_table, save_table
 # The barcode value that marks an item the scanner could not identify.
 ITEM_NOT_FOUND_BARCODE = "4011"
 
+# Sums of two-place money keep two places and room for any realistic total.
+MONEY_SUM = "decimal(38,2)"
+
 # Key tables built from the brand export are broadcast below this many rows.
 BRAND_KEYS_BROADCAST_ROWS = 5_000_000
 
@@ -79,6 +82,60 @@ def item_count_mismatch(spark: SparkSession, export_dir: str) -> DataFrame:
             .withColumn("difference", F.col("purchased_item_count") - F.col("quantity_sum")))
 
 
+def spend_mismatch(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Receipts whose stated total spend differs from the summed item final prices.
+
+    Only receipts with a parsed total and at least one item with a parsed
+    final price are compared; items without a price are left out of the
+    sum and counted apart.  As for item counts, the sum is taken inside each
+    receipt's row, so no item rows are generated or shuffled.
+    """
+    r = _docs(spark, export_dir, "receipt_docs").where(F.col("totalSpent").isNotNull())
+    zero = F.lit(0).cast(MONEY_SUM)
+    shaped = r.select(
+        F.col("_id").alias("receipt_id"),
+        F.col("rewardsReceiptStatus").alias("rewards_receipt_status"),
+        parse_decimal_text("totalSpent").alias("total_spent"),
+        F.transform(model.parse_items_of(r, ["finalPrice"]),
+                    lambda it: parse_decimal_text(it.getField("finalPrice"))).alias("_prices"))
+    priced = shaped.where(F.col("total_spent").isNotNull()).select(
+        "receipt_id", "rewards_receipt_status", "total_spent",
+        F.filter("_prices", lambda p: p.isNotNull()).alias("_prices"),
+        F.size("_prices").alias("_rows"))
+    summed = priced.where(F.size("_prices") > 0).select(
+        "receipt_id", "rewards_receipt_status", "total_spent",
+        F.aggregate("_prices", zero, lambda acc, p: acc + p).cast(MONEY_SUM).alias("item_spend"),
+        F.size("_prices").cast("bigint").alias("priced_items"),
+        (F.col("_rows") - F.size("_prices")).cast("bigint").alias("unpriced_items"))
+    return (summed.where(F.col("total_spent") != F.col("item_spend"))
+            .withColumn("difference", (F.col("total_spent") - F.col("item_spend")).cast(MONEY_SUM)))
+
+
+# Purchases scanned more than this many days later count as late receipts.
+LATE_RECEIPT_DAYS = 30
+
+_DAY_MS = 86_400_000
+
+
+def late_receipts(spark: SparkSession, export_dir: str,
+                  days: int = LATE_RECEIPT_DAYS) -> DataFrame:
+    """Receipts scanned more than ``days`` whole days after their purchase.
+
+    Late scans distort month-by-month reporting, which is by scan time.
+    The test is on the raw epoch milliseconds, so it is exact and the
+    ``purchaseDate IS NOT NULL`` filter reaches the Parquet scan.
+    """
+    r = _docs(spark, export_dir, "receipt_docs").where(F.col("purchaseDate").isNotNull())
+    lag = F.col("dateScanned") - F.col("purchaseDate")
+    return r.where(lag > F.lit(days * _DAY_MS)).select(
+        F.col("_id").alias("receipt_id"),
+        F.col("userId").alias("user_id"),
+        F.col("rewardsReceiptStatus").alias("rewards_receipt_status"),
+        epoch_ms_to_ntz("purchaseDate").alias("purchased_datetime"),
+        epoch_ms_to_ntz("dateScanned").alias("scanned_datetime"),
+        F.floor(lag / F.lit(_DAY_MS)).cast("bigint").alias("days_late"))
+
+
 # --------------------------------------------------------------------------
 # Users
 # --------------------------------------------------------------------------

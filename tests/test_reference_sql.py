@@ -44,6 +44,8 @@ QUERIES = {
     "compare_join_keys": quality.compare_join_keys,
     "category_receipt_counts": quality.category_receipt_counts,
     "item_count_mismatch": quality.item_count_mismatch,
+    "spend_mismatch": quality.spend_mismatch,
+    "late_receipts": quality.late_receipts,
     "audit_keys": quality.audit_keys,
     "null_profile_model": quality.null_profile_model,
     "field_activity": quality.field_activity,
