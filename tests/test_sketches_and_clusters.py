@@ -175,6 +175,27 @@ def test_brand_code_inference_learns_telling_tokens(spark):
     assert baseline < 0.6 and accuracy > 0.95, (accuracy, baseline)
 
 
+def test_brand_documents_teach_their_barcodes(spark):
+    # Made-up brands and items: no coded item carries the barcodes below, so
+    # only the brand documents can tie them to their codes.
+    brands = spark.createDataFrame(
+        [("b1", "111", "ZETA", "Zeta Snacks"), ("b2", "222", "OMEGA", "Omega Foods"),
+         ("b3", "333", None, "No Code Co")],
+        "_id string, barcode string, brandCode string, name string")
+    coded = spark.createDataFrame(
+        [(f"r{i}", 1, "ALPHA", [f"word:w{i % 3}", f"price:{i % 4}"]) for i in range(200)],
+        "receipt_id string, item_position int, brand_code string, tokens array<string>")
+    training = coded.unionByName(inference.brand_tokens(brands))
+    model = inference.fit_brand_code_model(training, smoothing=(0.1,))
+    unknown = spark.createDataFrame(
+        [("u1", 1, None, ["barcode:111"]), ("u2", 1, None, ["barcode:222", "word:neverseen"]),
+         ("u3", 1, None, ["barcode:333"]), ("u4", 1, None, [])],
+        "receipt_id string, item_position int, brand_code string, tokens array<string>")
+    got = {r["receipt_id"]: r["inferred_brand_code"]
+           for r in inference.predict_brand_codes(model, unknown).collect()}
+    assert got == {"u1": "ZETA", "u2": "OMEGA", "u3": "ALPHA", "u4": "ALPHA"}
+
+
 def test_brand_code_inference_not_worse_than_majority_on_exports(spark):
     # The sample exports' descriptions and barcodes carry almost no code signal,
     # so the model must at least fall back to the code prior.
