@@ -10,7 +10,7 @@ after their size is measured.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions.columns import epoch_ms_to_ntz, parse_decimal_text
@@ -466,30 +466,104 @@ QUALITY_CHECKS = ("bonus_mismatch", "points_without_award_date", "orphan_receipt
                   "duplicate_user_ids")
 
 
+_TAGGED_ARRAY = "array<struct<kind:string,key:string,n:bigint>>"
+
+
+def _tagged(kind: str, key, n) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), key.cast("string").alias("key"),
+                    n.cast("bigint").alias("n"))
+
+
+def receipt_key_counts(receipts: DataFrame) -> DataFrame:
+    """(kind, key, n): every receipt-side count the findings need, from one scan.
+
+    Each receipt row emits tagged rows: its two field contradictions and its
+    unidentified items (key NULL), its user id, each item's brand code, and
+    each item's distinct barcode values.  One partially aggregated
+    ``groupBy(kind, key)`` reduces them to one row per distinct key, so the
+    item list is parsed once and the shuffle is bounded by distinct codes,
+    barcodes and user ids rather than by items.
+    """
+    items = model.parse_items_of(receipts, ["brandCode", "barcode", "userFlaggedBarcode"])
+    unidentified = F.filter(items, lambda it: it.getField("barcode").isNull()
+                            | (it.getField("barcode") == ITEM_NOT_FOUND_BARCODE))
+    per_receipt = F.array(
+        _tagged("bonus_mismatch", F.lit(None),
+                (F.col("bonusPointsEarned").isNull()
+                 != F.col("bonusPointsEarnedReason").isNull()).cast("int")),
+        _tagged("points_without_award_date", F.lit(None),
+                (parse_decimal_text("pointsEarned").isNotNull()
+                 & F.col("pointsAwardedDate").isNull()).cast("int")),
+        _tagged("unidentified_items", F.lit(None),
+                F.when(items.isNull(), F.lit(0)).otherwise(F.size(unidentified))),
+        _tagged("user", F.col("userId"), F.lit(1)))
+    per_item = F.flatten(F.transform(items, lambda it: F.concat(
+        F.array(_tagged("code", it.getField("brandCode"), F.lit(1))),
+        F.transform(F.array_compact(F.array_distinct(F.array(
+            it.getField("barcode"), it.getField("userFlaggedBarcode")))),
+            lambda k: _tagged("barcode", k, F.lit(1))))))
+    rows = F.concat(per_receipt, F.coalesce(per_item, F.array().cast(_TAGGED_ARRAY)))
+    return (receipts.select(F.explode(rows).alias("t")).select("t.*")
+            .groupBy("kind", "key").agg(F.sum("n").alias("n")))
+
+
+# The findings of ``quality_findings``, in report order.
+FINDINGS = ("bonus_mismatch", "points_without_award_date", "orphan_receipts",
+            "missing_signup_source", "unidentified_items", "brand_code_pairs",
+            "brand_codes_total", "brand_codes_missing", "barcode_pairs", "duplicate_user_ids")
+
+
 def quality_findings(spark: SparkSession, export_dir: str) -> DataFrame:
-    """All named quality counts as (check_name, value)."""
-    def named(df, name, col="n"):
-        return df.select(F.lit(name).alias("check_name"), F.col(col).cast("bigint").alias("value"))
-
-    unidentified = _items(spark, export_dir, ["barcode"]).where(
-        F.col("item.barcode").isNull() | (F.col("item.barcode") == ITEM_NOT_FOUND_BARCODE))
-    coverage = brand_code_coverage(spark, export_dir)
-    parts = [
-        named(bonus_mismatch(spark, export_dir), "bonus_mismatch"),
-        named(points_without_award_date(spark, export_dir), "points_without_award_date"),
-        named(orphan_receipts(spark, export_dir), "orphan_receipts"),
-        named(missing_signup_source(spark, export_dir), "missing_signup_source"),
-        named(_one_count(unidentified), "unidentified_items"),
-        named(brand_code_pair_count(spark, export_dir), "brand_code_pairs"),
-        named(coverage, "brand_codes_total", "total_codes"),
-        named(coverage, "brand_codes_missing", "missing_codes"),
-        named(barcode_pair_count(spark, export_dir), "barcode_pairs"),
-        named(_one_count(duplicate_users(spark, export_dir)), "duplicate_user_ids"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """All named quality counts as (check_name, value).
+
+    Receipts are scanned and their items parsed once (``receipt_key_counts``).
+    The reduced key rows are left-joined, by kind, to brand codes, brand
+    barcodes and user ids, and a single aggregate computes every receipt
+    finding; users are grouped once for the user findings.  The two one-row
+    results are joined and turned into one row per finding.
+    """
+    keys = receipt_key_counts(_docs(spark, export_dir, "receipt_docs"))
+    users = _docs(spark, export_dir, "user_docs").groupBy(F.col("_id").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if((F.col("role") == "consumer") & F.col("signUpSource").isNull())
+        .alias("missing_source"))
+    codes = _brand_keys(spark, export_dir, "brandCode").select(
+        F.col("_k").alias("_code"), F.col("_nb").alias("_code_brands"))
+    barcodes = _brand_keys(spark, export_dir, "barcode").select(
+        F.col("_k").alias("_barcode"), F.col("_nb").alias("_barcode_brands"))
+    known_users = users.select(F.col("user_id").alias("_user"))
+    kind = F.col("kind")
+    linked = (keys
+              .join(codes, (kind == "code") & (F.col("key") == F.col("_code")), "left")
+              .join(barcodes, (kind == "barcode") & (F.col("key") == F.col("_barcode")), "left")
+              .join(known_users, (kind == "user") & (F.col("key") == F.col("_user")), "left"))
+
+    def summed(value):
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    def total_of(name):
+        return summed(F.when(kind == name, F.col("n")))
+
+    is_code = (kind == "code") & F.col("key").isNotNull()
+    receipt_side = linked.agg(
+        total_of("bonus_mismatch").alias("bonus_mismatch"),
+        total_of("points_without_award_date").alias("points_without_award_date"),
+        summed(F.when((kind == "user") & F.col("_user").isNull(), F.col("n")))
+        .alias("orphan_receipts"),
+        total_of("unidentified_items").alias("unidentified_items"),
+        summed(F.col("n") * F.col("_code_brands")).alias("brand_code_pairs"),
+        F.count_if(is_code).cast("bigint").alias("brand_codes_total"),
+        F.count_if(is_code & F.col("_code").isNull()).cast("bigint").alias("brand_codes_missing"),
+        summed(F.col("n") * F.col("_barcode_brands")).alias("barcode_pairs"))
+    user_side = users.agg(
+        summed(F.col("missing_source")).alias("missing_signup_source"),
+        F.count_if(F.col("copies") > 1).cast("bigint").alias("duplicate_user_ids"))
+    # Two one-row aggregates side by side: a join on a constant, not on data.
+    wide = receipt_side.withColumn("_one", F.lit(1)).join(
+        user_side.withColumn("_one", F.lit(1)), "_one")
+    return wide.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(name).alias("value"))
+        for name in FINDINGS])).alias("f")).select("f.*")
 
 
 def quality_report(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
