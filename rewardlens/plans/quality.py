@@ -323,26 +323,53 @@ def unidentified_items(spark: SparkSession, export_dir: str) -> DataFrame:
         parse_decimal_text(F.col("item.finalPrice")).alias("final_price"))
 
 
+# Candidate keys for linking items to brands: (name, item field, brand field).
+JOIN_KEY_CANDIDATES = (("brand_code", "brandCode", "brandCode"),
+                       ("barcode", "barcode", "barcode"),
+                       ("user_flagged_barcode", "userFlaggedBarcode", "barcode"))
+
+
 def compare_join_keys(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Candidate item-to-brand keys by matched items, pairs and match percent."""
-    candidates = [("brand_code", "brandCode", "brandCode"),
-                  ("barcode", "barcode", "barcode"),
-                  ("user_flagged_barcode", "userFlaggedBarcode", "barcode")]
-    items = _items(spark, export_dir, [c[1] for c in candidates])
-    total = items.agg(F.count(F.lit(1)).alias("_all"))
-    rows = None
-    for name, item_field, brand_field in candidates:
-        per_key = key_counts(items, F.col("item").getField(item_field), "_ni")
-        brands = _brand_keys(spark, export_dir, brand_field)
-        one = (per_key.join(brands, "_k")
-               .agg(F.coalesce(F.sum("_ni"), F.lit(0)).cast("bigint").alias("matched_items"),
-                    F.coalesce(F.sum(F.col("_ni") * F.col("_nb")), F.lit(0)).cast("bigint")
-                    .alias("pairs"))
-               .select(F.lit(name).alias("candidate"), "matched_items", "pairs"))
-        rows = one if rows is None else rows.unionByName(one)
-    return rows.crossJoin(total).select(
-        "candidate", "matched_items", "pairs",
-        F.try_divide(F.col("matched_items") * F.lit(100.0), F.col("_all")).alias("matched_percent"))
+    """Candidate item-to-brand keys by matched items, pairs and match percent.
+
+    Item lists are parsed once: every item emits one tagged row per
+    candidate key plus one row that counts it, and a partially aggregated
+    ``groupBy(candidate, key)`` reduces them to one row per distinct key.
+    Those rows meet the brands' per-key counts (broadcast when their size
+    allows), and one aggregate yields every candidate's matched items and
+    item-brand pairs without building any pair.
+    """
+    receipts = _docs(spark, export_dir, "receipt_docs")
+    items = model.parse_items_of(receipts, sorted({c[1] for c in JOIN_KEY_CANDIDATES}))
+    per_item = F.transform(items, lambda it: F.array(
+        _tagged("_all", F.lit(None), F.lit(1)),
+        *[_tagged(name, it.getField(field), F.lit(1)) for name, field, _ in JOIN_KEY_CANDIDATES]))
+    keys = (receipts.select(F.explode(F.flatten(per_item)).alias("t")).select("t.*")
+            .groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    brands = _docs(spark, export_dir, "brand_docs")
+    brand_keys = None
+    for name, _, brand_field in JOIN_KEY_CANDIDATES:
+        one = key_counts(brands, brand_field, "_nb").select(
+            F.lit(name).alias("_kind"), "_k", "_nb")
+        brand_keys = one if brand_keys is None else brand_keys.unionByName(one)
+    brand_keys = bounded_broadcast(brand_keys, BRAND_KEYS_BROADCAST_ROWS)
+    linked = keys.join(brand_keys, (F.col("kind") == F.col("_kind"))
+                       & (F.col("key") == F.col("_k")), "left")
+    kind, matched = F.col("kind"), F.col("_nb").isNotNull()
+    sums = [F.coalesce(F.sum(F.when(kind == "_all", F.col("n"))), F.lit(0)).alias("_all")]
+    for name, _, _ in JOIN_KEY_CANDIDATES:
+        sums.append(F.coalesce(F.sum(F.when((kind == name) & matched, F.col("n"))), F.lit(0))
+                    .cast("bigint").alias(f"{name}_items"))
+        sums.append(F.coalesce(F.sum(F.when(kind == name, F.col("n") * F.col("_nb"))), F.lit(0))
+                    .cast("bigint").alias(f"{name}_pairs"))
+    wide = linked.agg(*sums)
+    rows = wide.select("_all", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("candidate"), F.col(f"{name}_items").alias("matched_items"),
+                 F.col(f"{name}_pairs").alias("pairs"))
+        for name, _, _ in JOIN_KEY_CANDIDATES])).alias("c"))
+    return rows.select(
+        "c.candidate", "c.matched_items", "c.pairs",
+        F.try_divide(F.col("c.matched_items") * F.lit(100.0), F.col("_all")).alias("matched_percent"))
 
 
 def category_receipt_counts(spark: SparkSession, export_dir: str) -> DataFrame:
