@@ -534,20 +534,14 @@ def receipt_key_counts(receipts: DataFrame) -> DataFrame:
             .groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 
-# The findings of ``quality_findings``, in report order.
-FINDINGS = ("bonus_mismatch", "points_without_award_date", "orphan_receipts",
-            "missing_signup_source", "unidentified_items", "brand_code_pairs",
-            "brand_codes_total", "brand_codes_missing", "barcode_pairs", "duplicate_user_ids")
-
-
 def quality_findings(spark: SparkSession, export_dir: str) -> DataFrame:
     """All named quality counts as (check_name, value).
 
     Receipts are scanned and their items parsed once (``receipt_key_counts``).
     The reduced key rows are left-joined, by kind, to brand codes, brand
     barcodes and user ids, and a single aggregate computes every receipt
-    finding; users are grouped once for the user findings.  The two one-row
-    results are joined and turned into one row per finding.
+    finding; users are grouped once for the user findings.  Each one-row
+    result becomes one row per finding.
     """
     keys = receipt_key_counts(_docs(spark, export_dir, "receipt_docs"))
     users = _docs(spark, export_dir, "user_docs").groupBy(F.col("_id").alias("user_id")).agg(
@@ -585,12 +579,14 @@ def quality_findings(spark: SparkSession, export_dir: str) -> DataFrame:
     user_side = users.agg(
         summed(F.col("missing_source")).alias("missing_signup_source"),
         F.count_if(F.col("copies") > 1).cast("bigint").alias("duplicate_user_ids"))
-    # Two one-row aggregates side by side: a join on a constant, not on data.
-    wide = receipt_side.withColumn("_one", F.lit(1)).join(
-        user_side.withColumn("_one", F.lit(1)), "_one")
+    return _long(receipt_side).unionByName(_long(user_side))
+
+
+def _long(wide: DataFrame) -> DataFrame:
+    """A one-row frame of named counts as (check_name, value) rows."""
     return wide.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("check_name"), F.col(name).alias("value"))
-        for name in FINDINGS])).alias("f")).select("f.*")
+        for name in wide.columns])).alias("f")).select("f.*")
 
 
 def quality_report(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
