@@ -3,9 +3,10 @@
 Each item becomes a bag of tokens built with built-in column functions: the
 words of its description, its barcode and user-flagged barcode, and a price
 band.  Coded brand documents add one training row each, from the words of
-the brand name and its barcode.  The model is a token-vote form of naive Bayes kept as a DataFrame,
-one row per token, so its size follows the vocabulary and never a dense
-codes x features matrix that would have to be broadcast whole:
+the brand name and its barcode.  The model is a token-vote form of naive
+Bayes kept as a DataFrame, one row per token, so its size follows the
+vocabulary and never a dense codes x features matrix that would have to be
+broadcast whole:
 
 * training counts (token, code) pairs with a partially aggregated
   ``groupBy`` and keeps, per token, the code it co-occurs with most (its
@@ -122,7 +123,8 @@ def _code_counts(pair_counts: DataFrame) -> tuple[DataFrame, int, str, int]:
                            F.max(F.struct("n_code", "brand_code")).alias("top")).first()
     if summary is None or not summary["total"]:
         raise ValueError("no coded items to train on")
-    return per_code, int(summary["total"]), summary["top"]["brand_code"], int(summary["top"]["n_code"])
+    top = summary["top"]
+    return per_code, int(summary["total"]), top["brand_code"], int(top["n_code"])
 
 
 def _token_stats(pair_counts: DataFrame, per_code: DataFrame, total: int) -> DataFrame:

@@ -369,7 +369,8 @@ def compare_join_keys(spark: SparkSession, export_dir: str) -> DataFrame:
         for name, _, _ in JOIN_KEY_CANDIDATES])).alias("c"))
     return rows.select(
         "c.candidate", "c.matched_items", "c.pairs",
-        F.try_divide(F.col("c.matched_items") * F.lit(100.0), F.col("_all")).alias("matched_percent"))
+        F.try_divide(F.col("c.matched_items") * F.lit(100.0), F.col("_all"))
+        .alias("matched_percent"))
 
 
 def category_receipt_counts(spark: SparkSession, export_dir: str) -> DataFrame:
