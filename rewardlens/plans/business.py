@@ -26,7 +26,7 @@ from rewardlens.functions.columns import (
     ntz_to_epoch_ms,
     parse_decimal_text,
 )
-from rewardlens.operators.items import explode_items, receipt_codes
+from rewardlens.operators.items import explode_items, items_column, receipt_codes
 from rewardlens.sources.exports import read_export
 
 DEFAULT_STATUSES = ("Accepted", "FINISHED", "REJECTED")
@@ -381,3 +381,63 @@ def user_receipt_summary(spark: SparkSession, export_dir: str) -> DataFrame:
     return joined.select("user_id", "receipts", "finished", "total_spent",
                          "first_scanned_datetime", "last_scanned_datetime",
                          F.coalesce("_known", F.lit(False)).alias("known_user"))
+
+
+# --------------------------------------------------------------------------
+# Brand spend by month and activity by state
+# --------------------------------------------------------------------------
+
+def brand_month_spend(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Receipts, item lines and item spend per scan month and item brand code.
+
+    The spend counterpart of ``brand_month_ranks``.  Each receipt's items are
+    grouped by code inside the receipt's own row, so the receipt emits one
+    row per distinct code and the monthly totals are plain, partially
+    aggregated sums: no distinct count keyed by receipt and no item rows in
+    the shuffle.  Codes are exact text; items without a code are left out;
+    unparseable prices are skipped in the sum.
+    """
+    receipts = _receipts(spark, export_dir)
+    items = F.transform(
+        items_column(receipts, ["brandCode", "finalPrice"]),
+        lambda it: F.struct(it.getField("brandCode").alias("code"),
+                            parse_decimal_text(it.getField("finalPrice")).alias("price")))
+    coded = F.filter(items, lambda it: it["code"].isNotNull())
+    codes = F.array_distinct(F.transform(coded, lambda it: it["code"]))
+    per_code = F.transform(codes, lambda c: F.struct(
+        c.alias("brand_code"),
+        F.size(F.filter(coded, lambda it: it["code"] == c)).cast("bigint").alias("items"),
+        F.aggregate(F.filter(coded, lambda it: (it["code"] == c) & it["price"].isNotNull()),
+                    F.lit(None).cast(SPEND),
+                    lambda acc, it: F.coalesce(acc, F.lit(0).cast(SPEND)) + it["price"])
+        .cast(SPEND).alias("spend")))
+    rows = receipts.select(month_start(epoch_ms_to_ntz("dateScanned")).alias("scan_month"),
+                           F.explode(per_code).alias("c"))
+    return rows.groupBy("scan_month", F.col("c.brand_code").alias("brand_code")).agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.sum("c.items").cast("bigint").alias("items"),
+        F.sum("c.spend").cast(SPEND).alias("spend"))
+
+
+def state_receipt_activity(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Users with receipts, receipts, finished receipts and spend per user state.
+
+    Receipts are first reduced to one row per user id (the hot user becomes
+    one row), then joined to one row per user id of the user export, and
+    summed per state; a NULL state is its own group.  Receipts whose user is
+    missing from the export are left out (``orphan_users`` lists them).
+    """
+    per_user = (_receipts(spark, export_dir).where(F.col("userId").isNotNull())
+                .groupBy(F.col("userId").alias("user_id"))
+                .agg(F.count(F.lit(1)).alias("receipts"),
+                     F.count_if(F.col("rewardsReceiptStatus") == "FINISHED")
+                     .alias("finished_receipts"),
+                     F.sum(parse_decimal_text("totalSpent")).alias("spend")))
+    users = (read_export(spark, export_dir, "user_docs")
+             .groupBy(F.col("_id").alias("user_id")).agg(F.max("state").alias("state")))
+    joined = per_user.join(users, "user_id")
+    return joined.groupBy("state").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("receipts").cast("bigint").alias("receipts"),
+        F.sum("finished_receipts").cast("bigint").alias("finished_receipts"),
+        F.sum("spend").cast(SPEND).alias("spend"))

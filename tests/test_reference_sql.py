@@ -26,6 +26,8 @@ QUERIES = {
     "cohort_brand_leaders": business.cohort_brand_leaders,
     "signup_cohort_activity": business.signup_cohort_activity,
     "user_receipt_summary": business.user_receipt_summary,
+    "brand_month_spend": business.brand_month_spend,
+    "state_receipt_activity": business.state_receipt_activity,
     "bonus_mismatch": quality.bonus_mismatch,
     "points_without_award_date": quality.points_without_award_date,
     "orphan_receipts": quality.orphan_receipts,
