@@ -82,33 +82,54 @@ def item_count_mismatch(spark: SparkSession, export_dir: str) -> DataFrame:
             .withColumn("difference", F.col("purchased_item_count") - F.col("quantity_sum")))
 
 
-def spend_mismatch(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Receipts whose stated total spend differs from the summed item final prices.
-
-    Only receipts with a parsed total and at least one item with a parsed
-    final price are compared; items without a price are left out of the
-    sum and counted apart.  As for item counts, the sum is taken inside each
-    receipt's row, so no item rows are generated or shuffled.
+def _total_vs_items(r: DataFrame, receipt_field: str, item_field: str,
+                    names: tuple[str, str, str, str]) -> DataFrame:
+    """Receipts whose parsed ``receipt_field`` differs from the summed item field.
+
+    ``names`` are the output names of the receipt total, the item sum, and
+    the counts of items with and without a parsed value.  Only receipts with
+    a parsed total and at least one item with a parsed value are compared;
+    the sum is taken inside each receipt's row, so no item rows are
+    generated or shuffled.
     """
-    r = _docs(spark, export_dir, "receipt_docs").where(F.col("totalSpent").isNotNull())
+    total, summed_name, with_value, without_value = names
     zero = F.lit(0).cast(MONEY_SUM)
-    shaped = r.select(
+    shaped = r.where(F.col(receipt_field).isNotNull()).select(
         F.col("_id").alias("receipt_id"),
         F.col("rewardsReceiptStatus").alias("rewards_receipt_status"),
-        parse_decimal_text("totalSpent").alias("total_spent"),
-        F.transform(model.parse_items_of(r, ["finalPrice"]),
-                    lambda it: parse_decimal_text(it.getField("finalPrice"))).alias("_prices"))
-    priced = shaped.where(F.col("total_spent").isNotNull()).select(
-        "receipt_id", "rewards_receipt_status", "total_spent",
-        F.filter("_prices", lambda p: p.isNotNull()).alias("_prices"),
-        F.size("_prices").alias("_rows"))
-    summed = priced.where(F.size("_prices") > 0).select(
-        "receipt_id", "rewards_receipt_status", "total_spent",
-        F.aggregate("_prices", zero, lambda acc, p: acc + p).cast(MONEY_SUM).alias("item_spend"),
-        F.size("_prices").cast("bigint").alias("priced_items"),
-        (F.col("_rows") - F.size("_prices")).cast("bigint").alias("unpriced_items"))
-    return (summed.where(F.col("total_spent") != F.col("item_spend"))
-            .withColumn("difference", (F.col("total_spent") - F.col("item_spend")).cast(MONEY_SUM)))
+        parse_decimal_text(receipt_field).alias(total),
+        F.transform(model.parse_items_of(r, [item_field]),
+                    lambda it: parse_decimal_text(it.getField(item_field))).alias("_values"))
+    valued = shaped.where(F.col(total).isNotNull()).select(
+        "receipt_id", "rewards_receipt_status", total,
+        F.filter("_values", lambda v: v.isNotNull()).alias("_values"),
+        F.size("_values").alias("_rows"))
+    summed = valued.where(F.size("_values") > 0).select(
+        "receipt_id", "rewards_receipt_status", total,
+        F.aggregate("_values", zero, lambda acc, v: acc + v).cast(MONEY_SUM).alias(summed_name),
+        F.size("_values").cast("bigint").alias(with_value),
+        (F.col("_rows") - F.size("_values")).cast("bigint").alias(without_value))
+    return (summed.where(F.col(total) != F.col(summed_name))
+            .withColumn("difference", (F.col(total) - F.col(summed_name)).cast(MONEY_SUM)))
+
+
+def spend_mismatch(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Receipts whose stated total spend differs from the summed item final prices.
+
+    Items without a parsed price are left out of the sum and counted apart.
+    """
+    return _total_vs_items(_docs(spark, export_dir, "receipt_docs"), "totalSpent", "finalPrice",
+                           ("total_spent", "item_spend", "priced_items", "unpriced_items"))
+
+
+def points_mismatch(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Receipts whose points earned differ from the summed item points earned.
+
+    Items without parsed points are left out of the sum and counted apart.
+    """
+    return _total_vs_items(_docs(spark, export_dir, "receipt_docs"), "pointsEarned",
+                           "pointsEarned",
+                           ("points_earned", "item_points", "pointed_items", "unpointed_items"))
 
 
 # Purchases scanned more than this many days later count as late receipts.

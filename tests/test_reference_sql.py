@@ -47,6 +47,7 @@ QUERIES = {
     "category_receipt_counts": quality.category_receipt_counts,
     "item_count_mismatch": quality.item_count_mismatch,
     "spend_mismatch": quality.spend_mismatch,
+    "points_mismatch": quality.points_mismatch,
     "late_receipts": quality.late_receipts,
     "audit_keys": quality.audit_keys,
     "null_profile_model": quality.null_profile_model,
