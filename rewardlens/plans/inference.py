@@ -311,3 +311,21 @@ def infer_item_brand_code(spark: SparkSession, export_dir: str) -> DataFrame:
         "receipt_id", "item_position", "brand_code", "inferred_brand_code", "confidence",
         F.coalesce("brand_code", "inferred_brand_code").alias("brand_code_filled"),
         F.col("brand_code").isNull().alias("is_inferred"))
+
+
+def brand_code_fill_quality(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Per brand code: items whose missing code the model fills with it, and how surely.
+
+    Columns: brand_code, filled_items, mean_confidence, min_confidence and
+    share (of all filled items).  A code that absorbs most fills at low
+    confidence is the fallback at work rather than evidence.
+    """
+    filled = infer_item_brand_code(spark, export_dir).where(F.col("is_inferred"))
+    per_code = filled.groupBy(F.col("inferred_brand_code").alias("brand_code")).agg(
+        F.count(F.lit(1)).alias("filled_items"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.min("confidence").alias("min_confidence"))
+    # One row read back: the number of filled items becomes a literal.
+    total = per_code.agg(F.sum("filled_items").alias("n")).first()["n"] or 0
+    return per_code.withColumn(
+        "share", F.try_divide(F.col("filled_items").cast("double"), F.lit(float(total))))

@@ -212,3 +212,12 @@ def test_inference_fills_every_missing_code(spark):
     total = spark.read.parquet(os.path.join(data_dir("sf0.001"), "receipt_docs.parquet")) \
         .select(F.sum(F.coalesce(F.json_array_length("rewardsReceiptItemList"), F.lit(0)))).first()[0]
     assert result.count() == total
+
+
+def test_fill_quality_accounts_for_every_filled_item(spark):
+    result = inference.infer_item_brand_code(spark, data_dir("sf0.001"))
+    missing = result.where(F.col("is_inferred")).count()
+    quality = inference.brand_code_fill_quality(spark, data_dir("sf0.001")).collect()
+    assert sum(r["filled_items"] for r in quality) == missing
+    assert abs(sum(r["share"] for r in quality) - 1.0) < 1e-9
+    assert all(0 < r["min_confidence"] <= r["mean_confidence"] <= 1 for r in quality)
