@@ -31,5 +31,5 @@ def brand_clusters(brands: DataFrame) -> DataFrame:
 def brand_identity_clusters(spark: SparkSession, export_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """Cluster brand documents by shared barcodes and brand codes."""
-    checkpoint_dir(spark, out_dir or default_output_root(spark, export_dir))
+    checkpoint_dir(spark)
     return brand_clusters(read_export(spark, export_dir, "brand_docs"))

@@ -294,7 +294,7 @@ def infer_item_brand_code(spark: SparkSession, export_dir: str) -> DataFrame:
     """
     items = item_tokens(read_export(spark, export_dir, "receipt_docs"))
     # Training passes over the tokens several times; materialise them once.
-    checkpoint_dir(spark, default_output_root(spark, export_dir))
+    checkpoint_dir(spark)
     items = items.checkpoint(eager=True)
     coded = items.where(F.col("brand_code").isNotNull()).select(
         *ITEM_KEY, "brand_code", "tokens")

@@ -205,7 +205,7 @@ def build_receipt_item(spark: SparkSession, export_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """Save the receipt item table with dense ids and return it as saved."""
     root = _root(spark, export_dir, out_dir)
-    checkpoint_dir(spark, root)
+    checkpoint_dir(spark)
     docs = read_export(spark, export_dir, "receipt_docs")
     save_table(receipt_item_table(docs), root, "receiptitem")
     return read_table(spark, root, "receiptitem")
@@ -226,7 +226,7 @@ def load_model(spark: SparkSession, export_dir: str, out_dir: str | None = None)
     Returns one row per table with the saved row count.
     """
     root = _root(spark, export_dir, out_dir)
-    checkpoint_dir(spark, root)
+    checkpoint_dir(spark)
     brands = read_export(spark, export_dir, "brand_docs")
     users = read_export(spark, export_dir, "user_docs")
     receipts = read_export(spark, export_dir, "receipt_docs").persist()

@@ -8,6 +8,8 @@ needs a checkpoint directory (see ``checkpoint_dir``).
 from __future__ import annotations
 
 import posixpath
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,12 +17,14 @@ from pyspark.sql import SparkSession
 # Settings every job benefits from.  Adaptive execution re-plans joins at
 # runtime (sort-merge to broadcast when a side turns out small, splitting
 # skewed partitions such as the hot user's or the hot brand code's), and
-# coalesces small shuffle partitions.
+# coalesces small shuffle partitions.  Checkpoint files go away with the
+# DataFrames that needed them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass":
@@ -39,13 +43,14 @@ def build_session(master: str | None = None, app_name: str = "rewardlens",
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback_root: str | None = None) -> str:
+def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint directory.
 
-    The cluster names a shared folder in ``spark.checkpoint.dir`` (or the
-    application set one on the SparkContext); that one is used as is.  Only
-    when neither is set, a folder under ``fallback_root`` (the job's own
-    output location, which is shared storage by construction) is registered.
+    The cluster names a folder that the driver and all executors share in
+    ``spark.checkpoint.dir`` (or the application set one on the
+    SparkContext).  Only a single-process local session may go without: it
+    gets a new temporary folder.  Anywhere else the setting is required,
+    because executors can't read each other's local disks.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,14 +58,13 @@ def checkpoint_dir(spark: SparkSession, fallback_root: str | None = None) -> str
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if fallback_root is None:
-            raise ValueError(
-                "no checkpoint directory: set spark.checkpoint.dir or pass an output root")
-        configured = posixpath.join(fallback_root, "_checkpoints")
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="rewardlens-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
-def scratch_path(root: str, name: str) -> str:
-    """A fresh, unique folder name under ``root`` for one run's staging output."""
-    return posixpath.join(root, f"_staging_{name}_{uuid.uuid4().hex}")
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder name under the shared checkpoint directory, for one run's tables."""
+    return posixpath.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")

@@ -89,7 +89,7 @@ def stream_receipt_ingest(spark: SparkSession, export_dir: str, out_dir: str | N
     for it.
     """
     root = _root(spark, export_dir, out_dir)
-    checkpoint_dir(spark, root)
+    checkpoint_dir(spark)
     stream = read_export_stream(spark, export_dir, "receipt_docs", max_files_per_trigger)
 
     def append(batch: DataFrame, batch_id: int) -> None:
