@@ -18,6 +18,14 @@ import sentencepiece
 PRE_TOKEN = re.compile(r" +[^ ]*|[^ ]+")
 
 
+class Numbers(dict):
+    """Numbers keys in the order of their first look-up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 @dataclass(frozen=True)
 class Pieces:
     """A trie in arrays.
@@ -35,6 +43,7 @@ class Pieces:
     first_byte: int  # id of the piece for byte 0
     byte_log_prob: float
     texts: list[bytes]  # what each id decodes to
+    longest: int  # characters of the longest piece
 
     def step(self, nodes: np.ndarray, chars: np.ndarray) -> np.ndarray:
         """Each node's child by its character, -1 where it has none."""
@@ -74,7 +83,8 @@ def load_pieces(path: str | None = None) -> Pieces:
                 log_prob.append(0.0)
             node = edges[node][char]
         piece[node], log_prob[node] = i, -np.log(rank + 1) - total
-    return Pieces(*_slots(edges), np.array(piece), np.array(log_prob), first_byte, -np.log(len(plain) + 1) - total, texts)
+    return Pieces(*_slots(edges), np.array(piece), np.array(log_prob), first_byte, -np.log(len(plain) + 1) - total, texts,
+                  max(len(model.id_to_piece(i)) for i in plain))
 
 
 def _slots(edges: list[dict[str, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.llm.corpus import read_table, slices, text_or_empty
-from rewardlens.llm.pieces import Pieces, code_points, load_pieces, pre_tokens, utf8_length
+from rewardlens.llm.pieces import Numbers, Pieces, code_points, load_pieces, pre_tokens, utf8_length
 
 SAMPLES = 2
 # Texts sampled side by side have about this many bytes.
@@ -38,14 +38,6 @@ MOST_EDGES = 8_000_000
 ENCODED = "doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double"
 
 
-class Numbers(dict):
-    """Numbers keys in the order of their first look-up."""
-
-    def __missing__(self, key: str) -> int:
-        self[key] = number = len(self)
-        return number
-
-
 class Lattice:
     """The lattices of all words seen so far: places between characters, and pieces that lead on from them.
 
