@@ -54,10 +54,11 @@ def call_steps(calls: DataFrame) -> DataFrame:
     looks back, so a chain of n calls takes log2(n) rounds.
     """
     checkpoint_dir(calls.sparkSession)
+    calls = calls.select(*KEY, "after")
     asked = calls.select("conv_id", F.col("after").alias("call_id")).where("call_id IS NOT NULL").distinct()
-    known = asked.join(calls.select(*KEY), KEY).select("conv_id", F.col("call_id").alias("up")).checkpoint()
-    steps = (calls.join(known, (calls["conv_id"] == known["conv_id"]) & (calls["after"] == known["up"]), "left")
-             .select(calls["conv_id"], "call_id", "up", F.col("up").isNotNull().cast("long").alias("step"))).checkpoint()
+    known = asked.join(calls, KEY).select(F.col("conv_id").alias("chat"), F.col("call_id").alias("up")).checkpoint()
+    steps = (calls.join(known, F.expr("conv_id = chat AND after = up"), "left")
+             .select(*KEY, "up", F.col("up").isNotNull().cast("long").alias("step"))).checkpoint()
     for _ in range(steps.count().bit_length()):
         if steps.where("up IS NOT NULL").isEmpty():
             break
