@@ -81,25 +81,21 @@ def marginals(odds: np.ndarray, sizes: np.ndarray, change: tuple[float, float, f
     return ahead, back, ahead + back
 
 
-def toxic_words(documents: list[set[bytes]], toxic: list[bool]) -> set[bytes]:
-    """The words that explain the toxic documents, found one after another."""
-    numbers = {w: i for i, w in enumerate(sorted({w for d, t in zip(documents, toxic) if t for w in d}))}
-    names, left, n_clean = list(numbers), [], 0
-    counts = np.zeros((2, len(numbers)))
-    for document, is_toxic in zip(documents, toxic):
-        ids = np.array([numbers[w] for w in document if w in numbers], np.int64)
+def toxic_words(documents: list[np.ndarray], toxic: list[bool], n_words: int) -> np.ndarray:
+    """Which of the numbered words explain the toxic documents, found one after another."""
+    counts, found = np.zeros((2, n_words)), np.zeros(n_words, bool)
+    for ids, is_toxic in zip(documents, toxic):
         counts[int(is_toxic), ids] += 1
-        if is_toxic:
-            left.append(ids)
-        n_clean += not is_toxic
+    left = [ids for ids, is_toxic in zip(documents, toxic) if is_toxic]
+    n_clean = len(documents) - len(left)
     odds = np.log((counts[1] + 0.5) / (len(left) + 1)) - np.log((counts[0] + 0.5) / (n_clean + 1))
-    unexplained, weights, found = counts[1], np.ones(len(left)), set()
-    while len(names):
+    unexplained, weights = counts[1], np.ones(len(left))
+    while True:
         gain = np.where((odds > LEAST_ODDS) & (unexplained >= LEAST_DOCUMENTS), unexplained * odds, 0)
         best = int(gain.argmax())
         if not gain[best]:
             break
-        found.add(names[best])
+        found[best] = True
         for i, ids in enumerate(left):
             if best in ids:
                 weights[i] /= 2
@@ -109,10 +105,11 @@ def toxic_words(documents: list[set[bytes]], toxic: list[bool]) -> set[bytes]:
 
 def _learn_field(texts: list[list[list[bytes]]], toxic: list[bool]) -> Field:
     """Fit the field's weights to the toxic words of the toxic documents, by gradient steps."""
-    known = toxic_words([{w for s in t for w in s} for t in texts], toxic)
     numbers: dict[bytes, int] = {}
-    ids = np.array([numbers.setdefault(w, len(numbers)) for t in texts for s in t for w in s], np.int64)
-    tags = np.array([y and w in known for t, y in zip(texts, toxic) for s in t for w in s], np.float64)
+    ids = np.fromiter((numbers.setdefault(w, len(numbers)) for t in texts for s in t for w in s), np.int64)
+    ends = np.cumsum([sum(map(len, t)) for t in texts])
+    known = toxic_words([np.unique(x) for x in np.split(ids, ends[:-1])], toxic, len(numbers))
+    tags = (known[ids] & np.repeat(toxic, np.diff(ends, prepend=0))).astype(np.float64)
     sizes = np.array([len(s) for t in texts for s in t], np.int64)
     inner = np.ones(len(ids), bool)  # words with another before them
     inner[np.cumsum(sizes) - sizes] = False
@@ -151,7 +148,9 @@ def evidence(texts: list[list[list[bytes]]], field: Field) -> tuple[np.ndarray,
 
 def learn(rows: list[tuple[str, bool]], toxic_share: float) -> Field:
     """Learn from labelled texts; ``toxic_share`` is the share of toxic labels overall."""
-    texts, toxic = [sentences(t.encode()) for t, _ in rows], [y for _, y in rows]
+    same: dict[bytes, bytes] = {}  # equal words share one object, which bounds the memory for many texts
+    texts = [[[same.setdefault(w, w) for w in s] for s in sentences(t.encode())] for t, _ in rows]
+    toxic = [y for _, y in rows]
     if len(set(toxic)) < 2:  # nothing to tell apart
         return Field({}, -3.0, (0.0, 0.0, 0.0), (5.0 if toxic and toxic[0] else -5.0, 0.0, 0.0))
     field = _learn_field(texts, toxic)
