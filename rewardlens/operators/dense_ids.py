@@ -22,15 +22,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the number of ranges; the offsets table is one row per
-# range, so this bounds what is broadcast.
-MAX_RANGES = 200_000
-
 
 def _ranges(df: DataFrame, num_ranges: int | None) -> int:
     if num_ranges is None:
         num_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(num_ranges, MAX_RANGES))
+    return max(1, num_ranges)
 
 
 def with_running_offsets(df: DataFrame, order: list[Column | str], weight: Column | str,

@@ -4,7 +4,6 @@
 * ``pair_count``       |left JOIN right| without producing the pairs
 * ``join_any_key``     equi-join on any of several keys, each pair once
 * ``latest_by``        newest row per key as one combinable aggregate
-* ``bounded_broadcast`` broadcast hint only after the side is measured
 """
 
 from __future__ import annotations
@@ -67,15 +66,3 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     packed = F.max(F.struct(*[F.col(c).alias(c) for c in [*order, *values]])).alias("_latest")
     return (df.groupBy(*keys).agg(packed)
             .select(*keys, *[F.col("_latest").getField(c).alias(c) for c in [*order, *values]]))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows.
-
-    The size is measured (one small count job), never assumed, so the hint
-    cannot overrun executor memory when the side grows; above the bound the
-    plain DataFrame goes to a shuffled join that adaptive execution plans.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -19,7 +19,7 @@ from rewardlens.functions.columns import epoch_ms_to_ntz, ntz_to_epoch_ms, parse
 from rewardlens.operators.relational import latest_by
 from rewardlens.plans import model
 from rewardlens.sources.exports import default_output_root, read_export
-from rewardlens.sources.sinks import merge_table, read_table, save_table, table_exists
+from rewardlens.sources.sinks import read_table, save_table, table_exists
 
 AS_OF_DEFAULT = "2021-02-01 00:00:00"
 
@@ -108,22 +108,23 @@ def orphan_changes(spark: SparkSession, export_dir: str, out_dir: str | None = N
 
 def apply_receipt_changes(spark: SparkSession, export_dir: str,
                           out_dir: str | None = None) -> DataFrame:
-    """Upsert the change feed onto the saved receipt table by receipt id.
+    """Apply all changes seen so far to the current receipt documents, and save the result.
 
-    The base is the saved ``receipt_current`` table when it exists, else the
-    receipt documents.  Changes of unknown receipts go to ``orphan_changes``.
-    Applying the same feed again changes nothing (a change only wins when
-    it is newer than the row), so reruns are idempotent.
+    Each run adds its feed to the saved ``receipt_changes_seen`` table, so
+    feeds may arrive in any order and overlap: the outcome is that of one run
+    over all of them.  Changes of unknown receipts go to ``orphan_changes``,
+    and apply once their receipt is exported.
     """
     root = _root(spark, export_dir, out_dir)
     docs = read_export(spark, export_dir, "receipt_docs")
     changes = read_export(spark, export_dir, "receipt_changes")
-    if table_exists(spark, root, "receipt_current"):
-        base = read_table(spark, root, "receipt_current")
-    else:
-        base = model.receipt_table(docs)
     save_table(orphan_change_rows(changes, docs), root, "orphan_changes")
-    merge_table(spark, applied_changes(base, changes), root, "receipt_current")
+    seen = changes
+    if table_exists(spark, root, "receipt_changes_seen"):
+        seen = seen.unionByName(read_table(spark, root, "receipt_changes_seen"))
+    save_table(distinct_changes(seen), root, "receipt_changes_seen")
+    seen = read_table(spark, root, "receipt_changes_seen")
+    save_table(applied_changes(model.receipt_table(docs), seen), root, "receipt_current")
     current = read_table(spark, root, "receipt_current")
     return current.select("receipt_id", "rewards_receipt_status", "points_earned",
                           "finished_datetime", "modified_datetime", "changes")

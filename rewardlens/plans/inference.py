@@ -35,15 +35,12 @@ from pyspark.sql import functions as F
 
 from rewardlens.functions.columns import parse_decimal_text
 from rewardlens.operators.items import explode_items
-from rewardlens.operators.relational import bounded_broadcast
 from rewardlens.session import checkpoint_dir
 from rewardlens.sources.exports import default_output_root, read_export
 
 # Candidate smoothing strengths (pseudo-items), chosen by held-out accuracy.
 SMOOTHING_GRID = (10.0, 1.0, 0.1)
 
-# The token and code tables are broadcast below this many rows.
-MODEL_BROADCAST_ROWS = 2_000_000
 
 # A token no item text can produce (tokens carry a "kind:" prefix); one per
 # item, it counts items per code alongside the token counts.
@@ -134,9 +131,9 @@ def _token_stats(pair_counts: DataFrame, per_code: DataFrame, total: int) -> Dat
     per_token = per_pair.groupBy("token").agg(
         F.sum("n").alias("n_token"),
         F.max(F.struct(F.col("n"), F.col("brand_code"))).alias("_best"))
-    priors = bounded_broadcast(per_code.select(
+    priors = (per_code.select(
         F.col("brand_code").alias("vote_code"),
-        (F.col("n_code") / F.lit(float(total))).alias("vote_prior")), MODEL_BROADCAST_ROWS)
+        (F.col("n_code") / F.lit(float(total))).alias("vote_prior")))
     return per_token.select(
         "token", F.col("_best.brand_code").alias("vote_code"),
         F.col("_best.n").alias("n_best"), "n_token").join(priors, "vote_code").select(
@@ -161,7 +158,7 @@ def _token_votes(model_tokens: DataFrame, items: DataFrame, key: list[str],
     An item without tokens keeps one row whose token is NULL.
     """
     toks = items.select(*key, *keep, F.explode_outer(F.array_distinct("tokens")).alias("token"))
-    table = bounded_broadcast(model_tokens, MODEL_BROADCAST_ROWS)
+    table = model_tokens
     return toks.join(table, "token", "left")
 
 

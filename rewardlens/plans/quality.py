@@ -17,7 +17,7 @@ from rewardlens.functions.columns import epoch_ms_to_ntz, parse_decimal_text
 from rewardlens.functions.items import ITEM_FIELDS
 from rewardlens.operators.items import explode_items, receipt_codes
 from rewardlens.operators.profile import null_profile
-from rewardlens.operators.relational import bounded_broadcast, key_counts, orphans, pair_count
+from rewardlens.operators.relational import key_counts, orphans, pair_count
 from rewardlens.plans import model
 from rewardlens.sources.exports import default_output_root, read_export
 from rewardlens.sources.sinks import read_table, save_table
@@ -28,8 +28,6 @@ ITEM_NOT_FOUND_BARCODE = "4011"
 # Sums of two-place money keep two places and room for any realistic total.
 MONEY_SUM = "decimal(38,2)"
 
-# Key tables built from the brand export are broadcast below this many rows.
-BRAND_KEYS_BROADCAST_ROWS = 5_000_000
 
 
 def _docs(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
@@ -249,7 +247,7 @@ def _items(spark: SparkSession, export_dir: str, fields: list[str]) -> DataFrame
 def _brand_keys(spark: SparkSession, export_dir: str, column: str) -> DataFrame:
     """(_k, _nb): brand rows per non-NULL value of ``column``, broadcast if small."""
     brands = _docs(spark, export_dir, "brand_docs")
-    return bounded_broadcast(key_counts(brands, column, "_nb"), BRAND_KEYS_BROADCAST_ROWS)
+    return key_counts(brands, column, "_nb")
 
 
 def brand_code_pair_count(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -310,11 +308,10 @@ def case_variant_brand_codes(spark: SparkSession, export_dir: str) -> DataFrame:
     per_code = key_counts(items, F.col("item.brandCode"), "items") \
         .withColumnRenamed("_k", "brand_code")
     brands = _docs(spark, export_dir, "brand_docs").where(F.col("brandCode").isNotNull())
-    exact = bounded_broadcast(brands.select(F.col("brandCode").alias("_k")).distinct(),
-                              BRAND_KEYS_BROADCAST_ROWS)
-    by_norm = bounded_broadcast(
+    exact = brands.select(F.col("brandCode").alias("_k")).distinct()
+    by_norm = (
         brands.groupBy(norm(F.col("brandCode")).alias("normalized_code"))
-        .agg(F.count(F.lit(1)).alias("matching_brands")), BRAND_KEYS_BROADCAST_ROWS)
+        .agg(F.count(F.lit(1)).alias("matching_brands")))
     missing = per_code.join(exact, per_code["brand_code"] == exact["_k"], "left_anti")
     return (missing.withColumn("normalized_code", norm(F.col("brand_code")))
             .join(by_norm, "normalized_code")
@@ -373,7 +370,7 @@ def compare_join_keys(spark: SparkSession, export_dir: str) -> DataFrame:
         one = key_counts(brands, brand_field, "_nb").select(
             F.lit(name).alias("_kind"), "_k", "_nb")
         brand_keys = one if brand_keys is None else brand_keys.unionByName(one)
-    brand_keys = bounded_broadcast(brand_keys, BRAND_KEYS_BROADCAST_ROWS)
+    brand_keys = brand_keys
     linked = keys.join(brand_keys, (F.col("kind") == F.col("_kind"))
                        & (F.col("key") == F.col("_k")), "left")
     kind, matched = F.col("kind"), F.col("_nb").isNotNull()
@@ -399,10 +396,9 @@ def category_receipt_counts(spark: SparkSession, export_dir: str) -> DataFrame:
     items = _items(spark, export_dir, ["brandCode"]).select(
         "receipt_id", F.col("item.brandCode").alias("code")).where(F.col("code").isNotNull())
     per_code_receipt = items.groupBy("code", "receipt_id").agg(F.count(F.lit(1)).alias("n"))
-    brands = bounded_broadcast(
+    brands = (
         _docs(spark, export_dir, "brand_docs").where(F.col("brandCode").isNotNull())
-        .select(F.col("brandCode").alias("code"), F.col("_id").alias("brand_id"), "category"),
-        BRAND_KEYS_BROADCAST_ROWS)
+        .select(F.col("brandCode").alias("code"), F.col("_id").alias("brand_id"), "category"))
     # (code, category) -> brands of that category carrying the code
     code_cat = brands.groupBy("code", "category").agg(F.count(F.lit(1)).alias("nb"))
     linked = per_code_receipt.join(code_cat, "code")

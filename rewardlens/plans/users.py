@@ -21,7 +21,7 @@ from rewardlens.functions.columns import epoch_ms_to_ntz
 from rewardlens.operators.relational import latest_by
 from rewardlens.plans import model
 from rewardlens.sources.exports import default_output_root, read_export
-from rewardlens.sources.sinks import merge_table, read_table, save_table, table_exists
+from rewardlens.sources.sinks import read_table, save_table, table_exists
 
 _OID = T.StructType([T.StructField("$oid", T.StringType())])
 _DATE = T.StructType([T.StructField("$date", T.LongType())])
@@ -43,16 +43,21 @@ SALVAGE_COLUMNS = ["file_name", "line_no", "status", *model.USER_COLUMNS]
 def salvage_lines(lines: DataFrame) -> DataFrame:
     """Status and recovered user columns for every non-blank export line.
 
-    Blank means empty or only white space; NUL bytes are not white space,
+    A line is ok if it holds exactly one JSON object whose ``_id.$oid`` is a
+    string.  Blank means empty or only (Unicode) white space; NUL bytes are not white space,
     so a NUL-filled line is kept and rejected.  The ``line`` text is kept
     for the quarantine.
     """
-    kept = lines.where(~F.col("line").rlike(r"^\s*$"))
+    kept = lines.where(~F.col("line").rlike(r"(?U)^\s*$"))
     candidate = F.regexp_extract(F.col("line"), r"(?s)(\{.*\})", 1)
-    parsed = kept.select("file_name", "line_no", "line",
+    # In a list with a number behind it, one strict JSON value is followed by that number; anything else isn't.
+    listed = F.try_parse_json(F.concat(F.lit("["), candidate, F.lit(",0]")))
+    whole = ((F.schema_of_variant(F.try_variant_get(listed, "$[1]", "variant")) == "BIGINT")
+             & (F.schema_of_variant(F.try_variant_get(listed, "$[0]['_id']['$oid']", "variant")) == "STRING"))
+    parsed = kept.select("file_name", "line_no", "line", F.coalesce(whole, F.lit(False)).alias("whole"),
                          F.from_json(F.when(candidate != "", candidate), USER_LINE_SCHEMA)
                          .alias("doc"))
-    ok = F.col("doc._id.$oid").isNotNull()
+    ok = F.col("whole") & F.col("doc._id.$oid").isNotNull()
     doc = F.col("doc")
 
     def field(expr):
@@ -125,31 +130,31 @@ def merge_versions(versions: DataFrame) -> DataFrame:
                      PROVENANCE, model.USER_COLUMNS[1:]).select(*PROVENANCE, *model.USER_COLUMNS)
 
 
-def merge_users(base: DataFrame, salvaged_ok: DataFrame) -> DataFrame:
-    """User model rows of ``base`` merged with recovered export lines."""
-    if "source_rank" in base.columns:
-        base_versions = base.select(*PROVENANCE, *model.USER_COLUMNS)
-    else:
-        base_versions = versions_from_docs(base)
-    return merge_versions(base_versions.unionByName(versions_from_lines(salvaged_ok)))
+def merge_users(users: DataFrame, saved: DataFrame | None, salvaged_ok: DataFrame) -> DataFrame:
+    """Current user model rows merged with all export lines recovered so far.
+
+    ``saved`` is the result of an earlier merge.  Only its rows that came from
+    export lines count: the current ``users`` replace those that came from
+    user documents.
+    """
+    versions = versions_from_docs(users).unionByName(versions_from_lines(salvaged_ok))
+    if saved is not None:
+        versions = versions.unionByName(saved.where("source_rank = 1").select(*PROVENANCE, *model.USER_COLUMNS))
+    return merge_versions(versions)
 
 
 def upsert_users(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the recovered export into the saved user table by user id.
+    """Merge the recovered export and the current user documents into the saved user table.
 
-    The base is the saved ``user_current`` table when one exists (it keeps
-    each row's provenance, so later merges still rank documents correctly),
-    else the user documents.  Rejected lines are never applied, and merging
-    the same export again gives the same table.
+    The saved ``user_current`` table keeps each row's provenance, so a later
+    run on a grown export equals a run from scratch that also knows the
+    export lines seen before.  Rejected lines are never applied.
     """
     root = _root(spark, export_dir, out_dir)
-    if table_exists(spark, root, "user_current"):
-        base = read_table(spark, root, "user_current")
-    else:
-        base = model.user_table(read_export(spark, export_dir, "user_docs"))
-    lines = salvage_lines(read_export(spark, export_dir, "user_export_lines"))
-    ok = lines.where(F.col("status") == "ok")
-    merge_table(spark, merge_users(base, ok), root, "user_current")
+    saved = read_table(spark, root, "user_current") if table_exists(spark, root, "user_current") else None
+    lines = salvage_lines(read_export(spark, export_dir, "user_export_lines")).where("status = 'ok'")
+    users = model.user_table(read_export(spark, export_dir, "user_docs"))
+    save_table(merge_users(users, saved, lines), root, "user_current")
     return read_table(spark, root, "user_current").select(*model.USER_COLUMNS)
 
 

@@ -1,59 +1,57 @@
 """Saving and reading model tables.
 
-Tables are Parquet datasets, each replaced whole by a job run.  Spark's
-file committer only publishes task output at job commit, so readers never
-see a half-written run, and a rerun overwrites the table in full.
-
-A merge job reads the very table it replaces.  ``merge_table`` first writes
-the merged rows to a staging folder created by this run, replaces the
-table from that copy, and then removes the staging folder.
+A table is a folder of versions, each a whole Parquet dataset written by one
+job run.  Readers take the newest version whose write was committed, so they
+never see a half-written one, and a failed write leaves the table as it was.
+A merge may read the table that it replaces.  Old versions stay until whoever
+owns the folder removes them.
 """
 
 from __future__ import annotations
 
 import posixpath
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+VERSION = "version"
+
 
 def table_path(root: str, name: str) -> str:
     return posixpath.join(root, name)
 
 
+def _versions(spark: SparkSession, root: str, name: str) -> dict[int, bool]:
+    """Whether each version of a table was committed."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(table_path(root, name))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return {}
+    paths = [s.getPath() for s in fs.listStatus(folder)]
+    return {int(p.getName().split("=")[1]): bool(fs.exists(hadoop.Path(p, "_SUCCESS")))
+            for p in paths if p.getName().startswith(f"{VERSION}=")}
+
+
 def save_table(df: DataFrame, root: str, name: str,
                partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the Parquet table ``name`` under ``root``, replacing it."""
-    path = table_path(root, name)
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as the new version of table ``name`` under ``root``."""
+    following = max(_versions(df.sparkSession, root, name), default=0) + 1
+    path = posixpath.join(table_path(root, name), f"{VERSION}={following}")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a saved model table."""
-    return spark.read.parquet(table_path(root, name))
-
-
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """True when table ``name`` has a committed version under ``root``."""
+    return any(_versions(spark, root, name).values())
 
 
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True when a committed table ``name`` exists under ``root``."""
-    fs, hpath = _fs_and_path(spark, posixpath.join(table_path(root, name), "_SUCCESS"))
-    return bool(fs.exists(hpath))
-
-
-def merge_table(spark: SparkSession, merged: DataFrame, root: str, name: str) -> str:
-    """Replace table ``name`` with ``merged``, which may read that same table."""
-    staging_name = f"_staging_{name}_{uuid.uuid4().hex}"
-    save_table(merged, root, staging_name)
-    save_table(read_table(spark, root, staging_name), root, name)
-    fs, hpath = _fs_and_path(spark, table_path(root, staging_name))
-    fs.delete(hpath, True)
-    return table_path(root, name)
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read the newest committed version of a saved table."""
+    committed = [v for v, done in _versions(spark, root, name).items() if done]
+    if not committed:
+        raise FileNotFoundError(f"no saved table {table_path(root, name)}")
+    return spark.read.parquet(posixpath.join(table_path(root, name), f"{VERSION}={max(committed)}"))

@@ -66,7 +66,7 @@ def _raw_receipt_schema() -> T.StructType:
 
 def ingested_receipts(spark: SparkSession, root: str) -> DataFrame:
     """The receipt table written by the ingest stream (build_receipt columns)."""
-    return read_batches(spark, posixpath.join(root, "receipt"), _receipt_schema(spark)) \
+    return read_batches(spark, posixpath.join(root, "stream_receipt"), _receipt_schema(spark)) \
         .select(*model.RECEIPT_COLUMNS)
 
 
@@ -76,7 +76,7 @@ def ingested_items(spark: SparkSession, root: str) -> DataFrame:
         spark.createDataFrame([], _raw_receipt_schema())).drop("item_position")
     schema = T.StructType([T.StructField("receipt_item_id", T.LongType()),
                            *empty_items.schema.fields])
-    return read_batches(spark, posixpath.join(root, "receiptitem"), schema) \
+    return read_batches(spark, posixpath.join(root, "stream_receiptitem"), schema) \
         .select(*model.RECEIPT_ITEM_COLUMNS)
 
 
@@ -95,14 +95,14 @@ def stream_receipt_ingest(spark: SparkSession, export_dir: str, out_dir: str | N
     def append(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            write_batch(model.receipt_table(batch), posixpath.join(root, "receipt"), batch_id)
+            write_batch(model.receipt_table(batch), posixpath.join(root, "stream_receipt"), batch_id)
             items = model.receipt_item_table(batch)
             items = items.withColumn(
                 "receipt_item_id",
                 F.shiftleft(F.lit(batch_id).cast("long"), BATCH_ID_SHIFT) + F.col("receipt_item_id"))
-            write_batch(items, posixpath.join(root, "receiptitem"), batch_id)
+            write_batch(items, posixpath.join(root, "stream_receiptitem"), batch_id)
             write_batch(model.invalid_money_rows(batch),
-                        posixpath.join(root, "invalid_money_text"), batch_id)
+                        posixpath.join(root, "stream_invalid_money_text"), batch_id)
         finally:
             batch.unpersist()
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.plans import model
-from rewardlens.plans.users import merge_users, salvage_lines, versions_from_docs
+from rewardlens.plans.users import merge_users, merge_versions, salvage_lines, versions_from_lines
 from rewardlens.sources.exports import default_output_root, read_export
 from rewardlens.streaming.tables import (
     read_export_stream,
@@ -32,13 +32,10 @@ def _root(spark: SparkSession, export_dir: str, out_dir: str | None) -> str:
 
 
 def current_users(spark: SparkSession, export_dir: str, root: str) -> DataFrame:
-    """The newest user snapshot; before any batch, the de-duplicated user documents."""
-    snapshot = read_latest_snapshot(spark, posixpath.join(root, "user_stream"))
-    if snapshot is None:
-        base = model.user_table(read_export(spark, export_dir, "user_docs"))
-        snapshot = merge_users(base, salvage_lines(
-            read_export(spark, export_dir, "user_export_lines")).limit(0))
-    return snapshot
+    """The current user documents merged with the export lines of all batches so far."""
+    users = model.user_table(read_export(spark, export_dir, "user_docs"))
+    no_lines = salvage_lines(read_export(spark, export_dir, "user_export_lines")).limit(0)
+    return merge_users(users, read_latest_snapshot(spark, posixpath.join(root, "user_stream")), no_lines)
 
 
 def stream_user_export(spark: SparkSession, export_dir: str, out_dir: str | None = None,
@@ -56,10 +53,8 @@ def stream_user_export(spark: SparkSession, export_dir: str, out_dir: str | None
             write_batch(salvaged.where(F.col("status") == "rejected")
                         .select("file_name", "line_no", "line"), quarantine, batch_id)
             previous = read_latest_snapshot(spark, table, before=batch_id)
-            if previous is None:
-                previous = versions_from_docs(
-                    model.user_table(read_export(spark, export_dir, "user_docs")))
-            merged = merge_users(previous, salvaged.where(F.col("status") == "ok"))
+            versions = versions_from_lines(salvaged.where(F.col("status") == "ok"))
+            merged = merge_versions(versions if previous is None else versions.unionByName(previous))
             write_batch(merged, table, batch_id)
         finally:
             salvaged.unpersist()
