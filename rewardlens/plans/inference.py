@@ -158,8 +158,7 @@ def _token_votes(model_tokens: DataFrame, items: DataFrame, key: list[str],
     An item without tokens keeps one row whose token is NULL.
     """
     toks = items.select(*key, *keep, F.explode_outer(F.array_distinct("tokens")).alias("token"))
-    table = model_tokens
-    return toks.join(table, "token", "left")
+    return toks.join(model_tokens, "token", "left")
 
 
 def _evidence(smoothing: float) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rewardlens.functions.columns import epoch_ms_to_ntz, nested_oid, parse_decimal_text
+from rewardlens.functions.columns import epoch_ms_to_ntz, is_decimal_text, nested_oid, parse_decimal_text
 from rewardlens.functions.items import ITEM_FIELDS, MONEY_ITEM_FIELDS, item_model_columns
 from rewardlens.operators.dense_ids import with_running_offsets
 from rewardlens.operators.items import ITEM_LIST, explode_items, items_column
@@ -171,7 +171,7 @@ def invalid_money_rows(receipt_docs: DataFrame) -> DataFrame:
     both = receipt_level.unionByName(item_level)
     flat = both.select("receipt_id", "item_position",
                        F.col("v.field").alias("field"), F.col("v.text").alias("text"))
-    return flat.where(F.col("text").isNotNull() & parse_decimal_text("text").isNull())
+    return flat.where(F.col("text").isNotNull() & ~is_decimal_text("text"))
 
 
 def _root(spark: SparkSession, export_dir: str, out_dir: str | None) -> str:

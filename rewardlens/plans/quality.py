@@ -17,8 +17,9 @@ from rewardlens.functions.columns import epoch_ms_to_ntz, parse_decimal_text
 from rewardlens.functions.items import ITEM_FIELDS
 from rewardlens.operators.items import explode_items, receipt_codes
 from rewardlens.operators.profile import null_profile
-from rewardlens.operators.relational import key_counts, orphans, pair_count
+from rewardlens.operators.relational import join_any_key, key_counts, orphans, pair_count
 from rewardlens.plans import model
+from rewardlens.session import checkpoint_dir
 from rewardlens.sources.exports import default_output_root, read_export
 from rewardlens.sources.sinks import read_table, save_table
 
@@ -284,6 +285,22 @@ def barcode_pair_count(spark: SparkSession, export_dir: str) -> DataFrame:
                       .cast("bigint").alias("n"))
 
 
+def barcode_brand_pairs(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Every pair of an item and a brand linked by the item's barcode or its user-flagged barcode.
+
+    A pair that matches on both is one row, with both flags set.
+    """
+    checkpoint_dir(spark)
+    items = (model.receipt_item_table(_docs(spark, export_dir, "receipt_docs"))
+             .select("receipt_item_id", "receipt_id", "barcode", "user_flagged_barcode"))
+    brands = _docs(spark, export_dir, "brand_docs").select(
+        F.col("_id").alias("brand_id"), F.col("name").alias("brand_name"), F.col("barcode").alias("brand_barcode"))
+    pairs = join_any_key(items, ["barcode", "user_flagged_barcode"], brands, "brand_barcode")
+    return pairs.select("receipt_item_id", "brand_id", "receipt_id", "brand_name", *[
+        F.coalesce(F.col(c) == F.col("brand_barcode"), F.lit(False)).alias(f"by_{c}")
+        for c in ("barcode", "user_flagged_barcode")])
+
+
 def missing_brand_codes(spark: SparkSession, export_dir: str) -> DataFrame:
     """Item brand codes no brand carries (exact text), with item and receipt counts."""
     receipts = _docs(spark, export_dir, "receipt_docs")
@@ -370,7 +387,6 @@ def compare_join_keys(spark: SparkSession, export_dir: str) -> DataFrame:
         one = key_counts(brands, brand_field, "_nb").select(
             F.lit(name).alias("_kind"), "_k", "_nb")
         brand_keys = one if brand_keys is None else brand_keys.unionByName(one)
-    brand_keys = brand_keys
     linked = keys.join(brand_keys, (F.col("kind") == F.col("_kind"))
                        & (F.col("key") == F.col("_k")), "left")
     kind, matched = F.col("kind"), F.col("_nb").isNotNull()
