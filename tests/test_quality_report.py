@@ -6,6 +6,7 @@ import pytest
 
 from compare import data_dir
 from rewardlens.plans import quality
+from rewardlens.sources.sinks import read_table
 
 
 def _individual(spark, export_dir):
@@ -38,4 +39,4 @@ def test_report_is_saved_and_replaced(spark, out_dir):
     first = {tuple(r) for r in quality.quality_report(spark, export_dir, out_dir).collect()}
     second = {tuple(r) for r in quality.quality_report(spark, export_dir, out_dir).collect()}
     assert first == second and len(first) == 10
-    assert spark.read.parquet(f"{out_dir}/quality_findings").count() == 10
+    assert read_table(spark, out_dir, "quality_findings").count() == 10
