@@ -164,6 +164,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS, long_list: in
     every near pair is connected by links.
     """
     key = ["mask", "bytes"]
+    # Each row becomes many, so the few partitions that hold the fingerprints are spread first.
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
     some = prints.where(F.pmod(F.xxhash64("fp"), F.lit(sample)) == 0)
     long_keys = (_listed(some, max_bits).groupBy(*key).count()
                  .where(F.col("count") * sample > long_list).select(*key).checkpoint())
