@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 # Money and points are held as exact two-place decimals.
 MONEY = T.DecimalType(18, 2)
 
+# Prices to be summed keep all their decimals; only the sum is rounded.
+PRICE = T.DecimalType(28, 10)
+
 # A number as the exports write it: optional sign, digits, and optionally a
 # point followed by digits; surrounding white space is ignored.
 DECIMAL_TEXT_PATTERN = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$"

@@ -49,3 +49,25 @@ def receipt_codes(receipts: DataFrame, keep: Iterable[Column | str] = ("_id",),
     if not include_null:
         codes = F.array_compact(codes)
     return receipts.select(*keep, F.explode(codes).alias("brand_code"))
+
+
+def code_usage(receipts: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """What each receipt adds to its items' brand codes, ready to be summed per code.
+
+    Every item with a code gives a row with ``items`` 1 and its price text, and
+    every distinct code of a receipt one more with ``receipts`` 1.  Items and
+    receipts per code are then plain sums over one scan, with no distinct count.
+    """
+    keep = list(keep)
+    parsed = receipts.select(*keep, items_column(receipts, ["brandCode", "finalPrice"]).alias("_items"))
+
+    def usage(code, price, items, of_receipt):
+        return F.struct(code.alias("brand_code"), price.cast("string").alias("price_text"),
+                        F.lit(items).cast("bigint").alias("items"),
+                        F.lit(of_receipt).cast("bigint").alias("receipts"))
+
+    lines = F.transform("_items", lambda it: usage(it.getField("brandCode"), it.getField("finalPrice"), 1, 0))
+    codes = F.array_distinct(F.transform("_items", lambda it: it.getField("brandCode")))
+    rows = F.concat(lines, F.transform(codes, lambda c: usage(c, F.lit(None), 0, 1)))
+    return (parsed.select(*keep, F.explode(rows).alias("_use")).select(*keep, "_use.*")
+            .where(F.col("brand_code").isNotNull()))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -66,3 +66,25 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     packed = F.max(F.struct(*[F.col(c).alias(c) for c in [*order, *values]])).alias("_latest")
     return (df.groupBy(*keys).agg(packed)
             .select(*keys, *[F.col("_latest").getField(c).alias(c) for c in [*order, *values]]))
+
+
+def with_rank(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Add ``rank``: 1 plus the group's rows whose ``value`` is strictly greater.
+
+    Only the distinct values of a group are sorted, and joined back.  Counts
+    have few of them: the number of different counts grows with the square
+    root of what was counted.  Rows with a NULL group or value are left out.
+    """
+    per_value = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_rows"))
+    greater = (Window.partitionBy(*groups).orderBy(F.col(value).desc())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = per_value.select(
+        *groups, value,
+        (F.coalesce(F.sum("_rows").over(greater), F.lit(0)) + 1).cast("int").alias("rank"))
+    return df.join(ranks, [*groups, value]).select(*df.columns, "rank")
+
+
+def greatest_rows(df: DataFrame, group: str, value: str) -> DataFrame:
+    """The rows that hold their group's greatest ``value``, ties included."""
+    best = df.groupBy(group).agg(F.max(value).alias(value))
+    return df.join(best, [group, value]).select(*df.columns)

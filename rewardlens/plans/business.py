@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rewardlens.functions.columns import (
+    PRICE,
     epoch_ms_to_ntz,
     month_start,
     ntz_to_epoch_ms,
     parse_decimal_text,
 )
-from rewardlens.operators.items import explode_items, items_column, receipt_codes
+from rewardlens.operators.items import code_usage, explode_items, receipt_codes
+from rewardlens.operators.relational import greatest_rows, with_rank
 from rewardlens.sources.exports import read_export
 
 DEFAULT_STATUSES = ("Accepted", "FINISHED", "REJECTED")
@@ -132,8 +134,7 @@ def brand_month_ranks(spark: SparkSession, export_dir: str) -> DataFrame:
         month_start(epoch_ms_to_ntz("dateScanned")).alias("month"))
     per_month = (receipt_codes(receipts, keep=["month"], include_null=False)
                  .groupBy("month", "brand_code").agg(F.count(F.lit(1)).alias("receipts")))
-    rank = F.rank().over(Window.partitionBy("month").orderBy(F.col("receipts").desc()))
-    return per_month.select("month", "brand_code", "receipts", rank.cast("int").alias("rank"))
+    return with_rank(per_month, ["month"], "receipts")
 
 
 def compare_brand_ranks(spark: SparkSession, export_dir: str, k: int = 5) -> DataFrame:
@@ -154,9 +155,7 @@ def compare_brand_ranks(spark: SparkSession, export_dir: str, k: int = 5) -> Dat
         (F.col("dateScanned") >= recent_lo).alias("is_recent"))
     counts = (receipt_codes(tagged, keep=["is_recent"], include_null=False)
               .groupBy("is_recent", "brand_code").agg(F.count(F.lit(1)).alias("receipts")))
-    ranked = counts.withColumn(
-        "rank", F.rank().over(Window.partitionBy("is_recent").orderBy(F.col("receipts").desc()))
-        .cast("int"))
+    ranked = with_rank(counts, ["is_recent"], "receipts")
     recent = ranked.where("is_recent").where(F.col("rank") <= k).select(
         "brand_code", F.col("receipts").alias("recent_receipts"),
         F.col("rank").alias("recent_rank"))
@@ -275,25 +274,23 @@ def _spend_per_user_code(receipts: DataFrame) -> DataFrame:
     items = explode_items(receipts.where(F.col("userId").isNotNull()),
                           ["brandCode", "finalPrice"], keep=["userId"])
     return (items.select("userId", F.col("item.brandCode").alias("brand_code"),
-                         parse_decimal_text(F.col("item.finalPrice")).alias("price"))
+                         parse_decimal_text(F.col("item.finalPrice"), PRICE).alias("price"))
             .groupBy("userId", "brand_code").agg(F.sum("price").alias("spend")))
 
 
-def cohort_spend(receipts: DataFrame, users: DataFrame, cutoff,
-                 multiply_copies: bool) -> DataFrame:
-    """Rounded item spend per brand code among cohort users.
+def cohort_spend(receipts: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Item spend per brand code among the users of ``cohort``, rounded once summed.
 
-    With ``multiply_copies`` every repeated cohort user row counts again
-    (as a plain join on the user table does); without it each user counts once.
+    A user counts as often as its ``copies`` in the cohort say.
     """
-    cohort = cohort_rows(users, cutoff)
     per_user = _spend_per_user_code(receipts)
     joined = per_user.join(cohort, per_user["userId"] == cohort["user_id"], "inner")
-    factor = F.col("copies") if multiply_copies else F.lit(1)
-    weighted = F.col("spend") * factor.cast(T.DecimalType(20, 0))
-    return (joined.groupBy("brand_code")
-            .agg(F.round(F.sum(weighted), 2).cast(SPEND).alias("spend"))
-            .orderBy(F.col("spend").desc_nulls_last(), F.col("brand_code").asc_nulls_last()))
+    weighted = F.col("spend").cast(PRICE) * F.col("copies").cast(T.DecimalType(9, 0))
+    return joined.groupBy("brand_code").agg(F.round(F.sum(weighted), 2).cast(SPEND).alias("spend"))
+
+
+def _most_spend_first(spend: DataFrame) -> DataFrame:
+    return spend.orderBy(F.col("spend").desc_nulls_last(), F.col("brand_code").asc_nulls_last())
 
 
 def cohort_brand_spend(spark: SparkSession, export_dir: str,
@@ -303,49 +300,45 @@ def cohort_brand_spend(spark: SparkSession, export_dir: str,
     Repeated user rows multiply spend, as joining the un-deduplicated user
     table does; ``cohort_brand_spend_dedup`` removes that inflation.
     """
-    return cohort_spend(_receipts(spark, export_dir), read_export(spark, export_dir, "user_docs"),
-                        cutoff, multiply_copies=True)
+    cohort = cohort_rows(read_export(spark, export_dir, "user_docs"), cutoff)
+    return _most_spend_first(cohort_spend(_receipts(spark, export_dir), cohort))
 
 
 def cohort_brand_spend_dedup(spark: SparkSession, export_dir: str,
                              cutoff: str = COHORT_CUTOFF) -> DataFrame:
     """Item spend per code among cohort users, each user counted once."""
-    return cohort_spend(_receipts(spark, export_dir), read_export(spark, export_dir, "user_docs"),
-                        cutoff, multiply_copies=False)
+    cohort = cohort_rows(read_export(spark, export_dir, "user_docs"), cutoff).withColumn("copies", F.lit(1))
+    return _most_spend_first(cohort_spend(_receipts(spark, export_dir), cohort))
 
 
-def cohort_transactions(receipts: DataFrame, users: DataFrame, cutoff) -> DataFrame:
-    """Distinct receipts per brand code among cohort users (copies do not multiply)."""
-    cohort = cohort_rows(users, cutoff).select("user_id")
+def cohort_transactions(receipts: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Distinct receipts per brand code among the users of ``cohort`` (copies do not multiply)."""
     per_user = (receipt_codes(receipts.where(F.col("userId").isNotNull()), keep=["userId"])
                 .groupBy("userId", "brand_code").agg(F.count(F.lit(1)).alias("n")))
     joined = per_user.join(cohort, per_user["userId"] == cohort["user_id"], "left_semi")
-    return (joined.groupBy("brand_code").agg(F.sum("n").cast("bigint").alias("receipts"))
-            .orderBy(F.col("receipts").desc(), F.col("brand_code").asc_nulls_last()))
+    return joined.groupBy("brand_code").agg(F.sum("n").cast("bigint").alias("receipts"))
 
 
 def cohort_brand_transactions(spark: SparkSession, export_dir: str,
                               cutoff: str = COHORT_CUTOFF) -> DataFrame:
     """Distinct receipts (transactions) per brand code among cohort users."""
-    return cohort_transactions(_receipts(spark, export_dir),
-                               read_export(spark, export_dir, "user_docs"), cutoff)
+    cohort = cohort_rows(read_export(spark, export_dir, "user_docs"), cutoff)
+    return (cohort_transactions(_receipts(spark, export_dir), cohort)
+            .orderBy(F.col("receipts").desc(), F.col("brand_code").asc_nulls_last()))
 
 
 def cohort_brand_leaders(spark: SparkSession, export_dir: str,
                          cutoff: str = COHORT_CUTOFF) -> DataFrame:
     """The brand code(s) with the greatest cohort spend and the greatest transactions."""
     receipts = _receipts(spark, export_dir)
-    users = read_export(spark, export_dir, "user_docs")
-    spend = cohort_spend(receipts, users, cutoff, multiply_copies=True).select(
+    cohort = cohort_rows(read_export(spark, export_dir, "user_docs"), cutoff)
+    spend = cohort_spend(receipts, cohort).select(
         F.lit("spend").alias("measure"), "brand_code", F.col("spend").alias("value"))
-    trans = cohort_transactions(receipts, users, cutoff).select(
+    trans = cohort_transactions(receipts, cohort).select(
         F.lit("transactions").alias("measure"), "brand_code",
         F.col("receipts").cast(SPEND).alias("value"))
-    both = spend.unionByName(trans).where(
-        F.col("brand_code").isNotNull() & F.col("value").isNotNull())
-    best = F.max("value").over(Window.partitionBy("measure"))
-    return (both.withColumn("_best", best).where(F.col("value") == F.col("_best"))
-            .drop("_best"))
+    named = spend.unionByName(trans).where(F.col("brand_code").isNotNull())
+    return greatest_rows(named, "measure", "value")
 
 
 def signup_cohort_activity(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -390,33 +383,15 @@ def user_receipt_summary(spark: SparkSession, export_dir: str) -> DataFrame:
 def brand_month_spend(spark: SparkSession, export_dir: str) -> DataFrame:
     """Receipts, item lines and item spend per scan month and item brand code.
 
-    The spend counterpart of ``brand_month_ranks``.  Each receipt's items are
-    grouped by code inside the receipt's own row, so the receipt emits one
-    row per distinct code and the monthly totals are plain, partially
-    aggregated sums: no distinct count keyed by receipt and no item rows in
-    the shuffle.  Codes are exact text; items without a code are left out;
-    unparseable prices are skipped in the sum.
+    The spend counterpart of ``brand_month_ranks``.  Codes are exact text;
+    items without a code are left out; unparseable prices are skipped in the
+    sum, which is rounded at the end.
     """
-    receipts = _receipts(spark, export_dir)
-    items = F.transform(
-        items_column(receipts, ["brandCode", "finalPrice"]),
-        lambda it: F.struct(it.getField("brandCode").alias("code"),
-                            parse_decimal_text(it.getField("finalPrice")).alias("price")))
-    coded = F.filter(items, lambda it: it["code"].isNotNull())
-    codes = F.array_distinct(F.transform(coded, lambda it: it["code"]))
-    per_code = F.transform(codes, lambda c: F.struct(
-        c.alias("brand_code"),
-        F.size(F.filter(coded, lambda it: it["code"] == c)).cast("bigint").alias("items"),
-        F.aggregate(F.filter(coded, lambda it: (it["code"] == c) & it["price"].isNotNull()),
-                    F.lit(None).cast(SPEND),
-                    lambda acc, it: F.coalesce(acc, F.lit(0).cast(SPEND)) + it["price"])
-        .cast(SPEND).alias("spend")))
-    rows = receipts.select(month_start(epoch_ms_to_ntz("dateScanned")).alias("scan_month"),
-                           F.explode(per_code).alias("c"))
-    return rows.groupBy("scan_month", F.col("c.brand_code").alias("brand_code")).agg(
-        F.count(F.lit(1)).alias("receipts"),
-        F.sum("c.items").cast("bigint").alias("items"),
-        F.sum("c.spend").cast(SPEND).alias("spend"))
+    dated = _receipts(spark, export_dir).select(
+        "rewardsReceiptItemList", month_start(epoch_ms_to_ntz("dateScanned")).alias("scan_month"))
+    return code_usage(dated, ["scan_month"]).groupBy("scan_month", "brand_code").agg(
+        F.sum("receipts").alias("receipts"), F.sum("items").alias("items"),
+        F.round(F.sum(parse_decimal_text("price_text", PRICE)), 2).cast(SPEND).alias("spend"))
 
 
 def state_receipt_activity(spark: SparkSession, export_dir: str) -> DataFrame:

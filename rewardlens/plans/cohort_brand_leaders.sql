@@ -5,7 +5,7 @@ WITH rows_cohort AS (
 ), items AS (
     SELECT r._id AS receipt_id, r.userId AS user_id, j.value ->> 'brandCode' AS brand_code,
            CASE WHEN regexp_extract(j.value ->> 'finalPrice', '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1) <> ''
-                THEN TRY_CAST(regexp_extract(j.value ->> 'finalPrice', '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1) AS DECIMAL(18,2))
+                THEN TRY_CAST(regexp_extract(j.value ->> 'finalPrice', '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1) AS DECIMAL(28,10))
            END AS price
     FROM receipt_docs r, json_each(r.rewardsReceiptItemList) j
 ), spend AS (

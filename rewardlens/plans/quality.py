@@ -4,8 +4,7 @@ Counting checks are single aggregates with map-side partial results.  Join
 checks never build item-brand pairs: both sides are reduced to counts per
 key first (``operators.relational.pair_count``), so a brand code carried by
 an eighth of all items costs one multiplication.  The brand export does
-not grow with receipts; brand-side key tables are still broadcast only
-after their size is measured.
+not grow with receipts, and adaptive execution chooses how to join it.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rewardlens.functions.columns import epoch_ms_to_ntz, parse_decimal_text
 from rewardlens.functions.items import ITEM_FIELDS
-from rewardlens.operators.items import explode_items, receipt_codes
+from rewardlens.operators.items import code_usage, explode_items, receipt_codes
 from rewardlens.operators.profile import null_profile
 from rewardlens.operators.relational import join_any_key, key_counts, orphans, pair_count
 from rewardlens.plans import model
@@ -30,7 +29,6 @@ ITEM_NOT_FOUND_BARCODE = "4011"
 MONEY_SUM = "decimal(38,2)"
 
 
-
 def _docs(spark: SparkSession, export_dir: str, name: str) -> DataFrame:
     return read_export(spark, export_dir, name)
 
@@ -246,7 +244,7 @@ def _items(spark: SparkSession, export_dir: str, fields: list[str]) -> DataFrame
 
 
 def _brand_keys(spark: SparkSession, export_dir: str, column: str) -> DataFrame:
-    """(_k, _nb): brand rows per non-NULL value of ``column``, broadcast if small."""
+    """(_k, _nb): brand rows per non-NULL value of ``column``."""
     brands = _docs(spark, export_dir, "brand_docs")
     return key_counts(brands, column, "_nb")
 
@@ -303,15 +301,8 @@ def barcode_brand_pairs(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def missing_brand_codes(spark: SparkSession, export_dir: str) -> DataFrame:
     """Item brand codes no brand carries (exact text), with item and receipt counts."""
-    receipts = _docs(spark, export_dir, "receipt_docs")
-    items = receipts.select(F.col("_id"), model.parse_items_of(receipts, ["brandCode"])
-                            .alias("_items"))
-    per_receipt = items.select(F.explode(F.transform("_items", lambda it: it.getField("brandCode")))
-                               .alias("brand_code"), "_id")
-    per_code_receipt = (per_receipt.where(F.col("brand_code").isNotNull())
-                        .groupBy("brand_code", "_id").agg(F.count(F.lit(1)).alias("n")))
-    per_code = per_code_receipt.groupBy("brand_code").agg(
-        F.sum("n").cast("bigint").alias("items"), F.count(F.lit(1)).alias("receipts"))
+    per_code = code_usage(_docs(spark, export_dir, "receipt_docs")).groupBy("brand_code").agg(
+        F.sum("items").alias("items"), F.sum("receipts").alias("receipts"))
     known = _brand_keys(spark, export_dir, "brandCode")
     return per_code.join(known, per_code["brand_code"] == known["_k"], "left_anti")
 
@@ -370,8 +361,7 @@ def compare_join_keys(spark: SparkSession, export_dir: str) -> DataFrame:
     Item lists are parsed once: every item emits one tagged row per
     candidate key plus one row that counts it, and a partially aggregated
     ``groupBy(candidate, key)`` reduces them to one row per distinct key.
-    Those rows meet the brands' per-key counts (broadcast when their size
-    allows), and one aggregate yields every candidate's matched items and
+    Those rows meet the brands' per-key counts, and one aggregate yields every candidate's matched items and
     item-brand pairs without building any pair.
     """
     receipts = _docs(spark, export_dir, "receipt_docs")
@@ -408,24 +398,25 @@ def compare_join_keys(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def category_receipt_counts(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Per brand category: receipts, item-brand links and linked brands (by code)."""
-    items = _items(spark, export_dir, ["brandCode"]).select(
-        "receipt_id", F.col("item.brandCode").alias("code")).where(F.col("code").isNotNull())
-    per_code_receipt = items.groupBy("code", "receipt_id").agg(F.count(F.lit(1)).alias("n"))
-    brands = (
-        _docs(spark, export_dir, "brand_docs").where(F.col("brandCode").isNotNull())
-        .select(F.col("brandCode").alias("code"), F.col("_id").alias("brand_id"), "category"))
-    # (code, category) -> brands of that category carrying the code
-    code_cat = brands.groupBy("code", "category").agg(F.count(F.lit(1)).alias("nb"))
-    linked = per_code_receipt.join(code_cat, "code")
-    per_cat = linked.groupBy("category").agg(
-        F.count_distinct("receipt_id").alias("receipts"),
-        F.sum(F.col("n") * F.col("nb")).cast("bigint").alias("links"))
-    used_codes = per_code_receipt.select("code").distinct()
-    brand_counts = (brands.join(used_codes, "code", "left_semi")
-                    .groupBy("category").agg(F.count_distinct("brand_id").alias("brands")))
-    return per_cat.join(brand_counts, per_cat["category"].eqNullSafe(brand_counts["category"])) \
-        .select(per_cat["category"], "receipts", "links", "brands")
+    """Per brand category: receipts, item-brand links and linked brands (by code).
+
+    Links and brands come from item counts per code.  Only the receipt count
+    needs receipts, each with the few categories that its own codes name.
+    """
+    receipts = _docs(spark, export_dir, "receipt_docs")
+    carriers = (_docs(spark, export_dir, "brand_docs").where(F.col("brandCode").isNotNull())
+                .groupBy(F.col("brandCode").alias("brand_code"), "category")
+                .agg(F.count(F.lit(1)).alias("brands")))
+    per_code = code_usage(receipts).groupBy("brand_code").agg(F.sum("items").alias("items"))
+    none = F.lit(0).cast("bigint")
+    linked = per_code.join(carriers, "brand_code").select(
+        "category", none.alias("receipts"), (F.col("items") * F.col("brands")).alias("links"), "brands")
+    seen = (receipt_codes(receipts, include_null=False).join(carriers.drop("brands"), "brand_code")
+            .select("_id", "category").distinct()
+            .groupBy("category").agg(F.count(F.lit(1)).alias("receipts"))
+            .select("category", "receipts", none.alias("links"), none.alias("brands")))
+    return linked.unionByName(seen).groupBy("category").agg(
+        *[F.sum(c).alias(c) for c in ("receipts", "links", "brands")])
 
 
 # --------------------------------------------------------------------------
@@ -433,57 +424,53 @@ def category_receipt_counts(spark: SparkSession, export_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def audit_keys(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Violations of the model's declared keys and relationships."""
-    brands = _docs(spark, export_dir, "brand_docs")
-    users = _docs(spark, export_dir, "user_docs")
+    """Violations of the model's declared keys and relationships.
+
+    Each export is scanned once and reduced to row counts per key; the
+    receipt side's keys then meet those of brands and users by kind.
+    """
     receipts = _docs(spark, export_dir, "receipt_docs")
+    brands = _docs(spark, export_dir, "brand_docs")
 
-    def null_ids(df, name):
-        return df.agg(F.count_if(F.col("_id").isNull()).alias("violations")) \
-            .select(F.lit(name).alias("constraint_name"), "violations")
-
-    def dup_ids(df, name):
-        per = df.where(F.col("_id").isNotNull()).groupBy("_id").agg(F.count(F.lit(1)).alias("c"))
-        return per.agg(F.count_if(F.col("c") > 1).alias("violations")) \
-            .select(F.lit(name).alias("constraint_name"), "violations")
-
-    user_ids = users.select("_id").distinct()
-    receipt_orphans = _one_count(orphans(receipts.select("userId"), user_ids, "userId", "_id")) \
-        .select(F.lit("receipt_user_orphan").alias("constraint_name"),
-                F.col("n").alias("violations"))
-
-    items = explode_items(receipts, ["brandCode", "barcode"], keep=[])
-    code_keys = _brand_keys(spark, export_dir, "brandCode")
-    barcode_keys = _brand_keys(spark, export_dir, "barcode")
-    per_code = key_counts(items, F.col("item.brandCode"), "_ni")
-    per_barcode = key_counts(items, F.col("item.barcode"), "_ni")
-    code_join = per_code.join(code_keys, "_k", "left")
-    code_checks = code_join.agg(
-        F.coalesce(F.sum(F.when(F.col("_nb").isNull(), F.col("_ni"))), F.lit(0))
-        .cast("bigint").alias("orphan"),
-        F.coalesce(F.sum(F.when(F.col("_nb") >= 2, F.col("_ni"))), F.lit(0))
-        .cast("bigint").alias("ambiguous"))
-    code_rows = code_checks.select(F.explode(F.array(
-        F.struct(F.lit("item_brand_code_orphan").alias("constraint_name"),
-                 F.col("orphan").alias("violations")),
-        F.struct(F.lit("item_brand_code_ambiguous").alias("constraint_name"),
-                 F.col("ambiguous").alias("violations")))).alias("r")).select("r.*")
-    barcode_rows = (per_barcode.join(barcode_keys, "_k")
-                    .agg(F.coalesce(F.sum(F.when(F.col("_nb") >= 2, F.col("_ni"))), F.lit(0))
-                         .cast("bigint").alias("violations"))
-                    .select(F.lit("item_barcode_ambiguous").alias("constraint_name"), "violations"))
-    itemless = receipts.agg(
-        F.count_if(F.coalesce(F.size(model.parse_items_of(receipts, ["brandCode"])), F.lit(-1))
-                   <= 0).alias("violations")) \
-        .select(F.lit("receipt_without_items").alias("constraint_name"), "violations")
-    parts = [null_ids(brands, "brand_id_null"), null_ids(users, "user_id_null"),
-             null_ids(receipts, "receipt_id_null"), dup_ids(brands, "brand_id_duplicate"),
-             dup_ids(users, "user_id_duplicate"), dup_ids(receipts, "receipt_id_duplicate"),
-             receipt_orphans, code_rows, barcode_rows, itemless]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("constraint_name", F.col("violations").cast("bigint"))
+    def per_id(name):
+        return _docs(spark, export_dir, name).groupBy(F.col("_id").alias("key")).agg(F.count(F.lit(1)).alias("n"))
+
+    def id_checks(name):
+        key, n = F.col("key"), F.col("n")
+        return [F.coalesce(F.sum(F.when(key.isNull(), n)), F.lit(0)).alias(f"{name}_id_null"),
+                F.count_if(key.isNotNull() & (n > 1)).alias(f"{name}_id_duplicate")]
+
+    parsed = receipts.select("_id", "userId", model.parse_items_of(receipts, ["brandCode", "barcode"]).alias("_items"))
+    per_item = F.flatten(F.transform("_items", lambda it: F.array(
+        _tagged("code", it.getField("brandCode"), F.lit(1)), _tagged("barcode", it.getField("barcode"), F.lit(1)))))
+    tagged = F.concat(
+        F.array(_tagged("receipt", F.col("_id"), F.lit(1)), _tagged("user", F.col("userId"), F.lit(1)),
+                _tagged("itemless", F.lit(None), (F.coalesce(F.size("_items"), F.lit(0)) <= 0).cast("int"))),
+        F.coalesce(per_item, F.array().cast(_TAGGED_ARRAY)))
+    keys = (parsed.select(F.explode(tagged).alias("t")).select("t.*")
+            .groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    users = per_id("user_docs")
+    known = (key_counts(brands, "brandCode").select(F.lit("code").alias("kind"), F.col("_k").alias("key"), "_n")
+             .unionByName(key_counts(brands, "barcode").select(F.lit("barcode").alias("kind"), F.col("_k").alias("key"), "_n"))
+             .unionByName(users.select(F.lit("user").alias("kind"), "key", F.col("n").alias("_n"))))
+    kind, key, n, matches = F.col("kind"), F.col("key"), F.col("n"), F.col("_n")
+
+    def violating(condition):
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
+
+    receipt_side = keys.join(known, ["kind", "key"], "left").agg(
+        violating((kind == "receipt") & key.isNull()).alias("receipt_id_null"),
+        F.count_if((kind == "receipt") & key.isNotNull() & (n > 1)).alias("receipt_id_duplicate"),
+        violating((kind == "user") & matches.isNull()).alias("receipt_user_orphan"),
+        violating((kind == "code") & key.isNotNull() & matches.isNull()).alias("item_brand_code_orphan"),
+        violating((kind == "code") & (matches >= 2)).alias("item_brand_code_ambiguous"),
+        violating((kind == "barcode") & (matches >= 2)).alias("item_barcode_ambiguous"),
+        violating(kind == "itemless").alias("receipt_without_items"))
+    brand_ids = per_id("brand_docs")
+    found = (_long(brand_ids.agg(*id_checks("brand")))
+             .unionByName(_long(users.agg(*id_checks("user"))))
+             .unionByName(_long(receipt_side)))
+    return found.select(F.col("check_name").alias("constraint_name"), F.col("value").alias("violations"))
 
 
 def null_profile_model(spark: SparkSession, export_dir: str) -> DataFrame:
