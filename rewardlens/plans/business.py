@@ -40,7 +40,7 @@ def _receipts(spark: SparkSession, export_dir: str) -> DataFrame:
     return read_export(spark, export_dir, "receipt_docs")
 
 
-def _scanned_between(receipts: DataFrame, lo, hi, hi_inclusive: bool) -> DataFrame:
+def scanned_between(receipts: DataFrame, lo, hi, hi_inclusive: bool) -> DataFrame:
     """Receipts with lo <= scan <= hi (or < hi), bounds as epoch literals."""
     lo_ms, hi_ms = ntz_to_epoch_ms(lo), ntz_to_epoch_ms(hi)
     scan = F.col("dateScanned")
@@ -48,7 +48,7 @@ def _scanned_between(receipts: DataFrame, lo, hi, hi_inclusive: bool) -> DataFra
     return receipts.where((scan >= lo_ms) & upper)
 
 
-def _mean(c) -> F.Column:
+def exact_mean(c) -> F.Column:
     """Mean as exact sum / count, so the result does not depend on row order."""
     return F.try_divide(F.sum(c).cast("double"), F.count(c))
 
@@ -101,7 +101,7 @@ def brands_by_receipts(receipts: DataFrame, lo, hi, limit: int | None = None) ->
     descending, ties by code ascending with NULL last; ``limit`` keeps the
     top rows (a top-k, planned as TakeOrderedAndProject).
     """
-    counts = receipts_per_code(_scanned_between(receipts, lo, hi, hi_inclusive=True))
+    counts = receipts_per_code(scanned_between(receipts, lo, hi, hi_inclusive=True))
     ordered = counts.orderBy(F.col("receipts").desc(), F.col("brand_code").asc_nulls_last())
     return ordered if limit is None else ordered.limit(limit)
 
@@ -147,7 +147,7 @@ def compare_brand_ranks(spark: SparkSession, export_dir: str, k: int = 5) -> Dat
     bounds = reporting_periods_of(receipts).first()
     if bounds is None or bounds["anchor"] is None:
         return _empty_rank_comparison(spark)
-    window = _scanned_between(receipts, bounds["previous_start"], bounds["recent_end"],
+    window = scanned_between(receipts, bounds["previous_start"], bounds["recent_end"],
                               hi_inclusive=False)
     recent_lo = ntz_to_epoch_ms(bounds["recent_start"])
     tagged = window.select(
@@ -192,7 +192,7 @@ def avg_spend_by_status(spark: SparkSession, export_dir: str,
     agg = (_receipts(spark, export_dir)
            .where(F.col("rewardsReceiptStatus").isin(list(statuses)))
            .groupBy(F.col("rewardsReceiptStatus").alias("status"))
-           .agg(_mean(spent).alias("mean_spent")))
+           .agg(exact_mean(spent).alias("mean_spent")))
     return _requested(spark, statuses).join(F.broadcast(agg), "status", "left")
 
 
@@ -202,7 +202,7 @@ def avg_items_by_status(spark: SparkSession, export_dir: str,
     agg = (_receipts(spark, export_dir)
            .where(F.col("rewardsReceiptStatus").isin(list(statuses)))
            .groupBy(F.col("rewardsReceiptStatus").alias("status"))
-           .agg(_mean(F.col("purchasedItemCount")).alias("mean_items")))
+           .agg(exact_mean(F.col("purchasedItemCount")).alias("mean_items")))
     return _requested(spark, statuses).join(F.broadcast(agg), "status", "left")
 
 
@@ -212,9 +212,9 @@ def status_summary(spark: SparkSession, export_dir: str) -> DataFrame:
     return (_receipts(spark, export_dir)
             .groupBy(F.col("rewardsReceiptStatus").alias("status"))
             .agg(F.count(F.lit(1)).alias("receipts"),
-                 _mean(parse_decimal_text("totalSpent")).alias("mean_spent"),
+                 exact_mean(parse_decimal_text("totalSpent")).alias("mean_spent"),
                  F.sum(items).alias("total_items"),
-                 _mean(items).alias("mean_items")))
+                 exact_mean(items).alias("mean_items")))
 
 
 def compare_statuses(spark: SparkSession, export_dir: str,
@@ -228,8 +228,8 @@ def compare_statuses(spark: SparkSession, export_dir: str,
         return F.when(status == s, c)
 
     one = (_receipts(spark, export_dir).where(status.isin(a, b)).agg(
-        _mean(when_is(a, spent)).alias("ms_a"), _mean(when_is(b, spent)).alias("ms_b"),
-        _mean(when_is(a, items)).alias("mi_a"), _mean(when_is(b, items)).alias("mi_b"),
+        exact_mean(when_is(a, spent)).alias("ms_a"), exact_mean(when_is(b, spent)).alias("ms_b"),
+        exact_mean(when_is(a, items)).alias("mi_a"), exact_mean(when_is(b, items)).alias("mi_b"),
         F.sum(when_is(a, items)).cast("double").alias("ti_a"),
         F.sum(when_is(b, items)).cast("double").alias("ti_b")))
     rows = F.explode(F.array(
@@ -253,8 +253,8 @@ def monthly_status_trend(spark: SparkSession, export_dir: str) -> DataFrame:
             .groupBy(month_start(epoch_ms_to_ntz("dateScanned")).alias("scan_month"),
                      F.col("rewardsReceiptStatus").alias("status"))
             .agg(F.count(F.lit(1)).alias("receipts"),
-                 _mean(parse_decimal_text("totalSpent")).alias("avg_total_spent"),
-                 _mean(items).alias("avg_purchased_item_count"),
+                 exact_mean(parse_decimal_text("totalSpent")).alias("avg_total_spent"),
+                 exact_mean(items).alias("avg_purchased_item_count"),
                  F.sum(items).alias("total_purchased_items")))
 
 

@@ -3,6 +3,7 @@
 An export folder holds one Parquet dataset per document collection:
 
 * ``brand_docs``         brand documents
+* ``cpg_docs``           manufacturer documents
 * ``user_docs``          user documents (repeated copies possible)
 * ``receipt_docs``       receipt documents, item lines as JSON array text
 * ``user_export_lines``  a later user export as raw text lines
@@ -19,7 +20,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-EXPORT_TABLES = ("brand_docs", "user_docs", "receipt_docs",
+EXPORT_TABLES = ("brand_docs", "cpg_docs", "user_docs", "receipt_docs",
                  "user_export_lines", "receipt_changes")
 
 
@@ -45,8 +46,8 @@ def register_views(spark: SparkSession, root: str,
 def default_output_root(spark: SparkSession, export_dir: str) -> str:
     """Where jobs save tables when the caller names no folder.
 
-    This is a folder under the session's warehouse directory, which on a
-    cluster is shared storage that every executor can reach.  Each export
+    This is a folder under the session's warehouse directory, which a
+    cluster must set to storage that every executor can reach.  Each export
     folder gets its own model folder, so models of different exports never
     mix.
     """

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, data_dir
-from rewardlens.plans import business, changes, model, quality, users
+from rewardlens.plans import business, changes, model, products, quality, timelines, users
 from rewardlens.plans.reference_sql import reference_sql
 
 QUERIES = {
@@ -56,6 +56,9 @@ QUERIES = {
     "dedupe_users": users.dedupe_users,
     "receipt_status_as_of": changes.receipt_status_as_of,
     "receipt_status_history": changes.receipt_status_history,
+    "brands_bought_together": products.brands_bought_together,
+    "manufacturer_month_report": products.manufacturer_month_report,
+    "user_points_ledger": timelines.user_points_ledger,
 }
 
 WRITING_QUERIES = {
@@ -66,6 +69,8 @@ WRITING_QUERIES = {
     "load_model": model.load_model,
     "orphan_changes": changes.orphan_changes,
     "apply_receipt_changes": changes.apply_receipt_changes,
+    "build_product_catalog": products.build_product_catalog,
+    "receipt_finish_durations": timelines.receipt_finish_durations,
 }
 
 
