@@ -12,6 +12,8 @@ listed by ``invalid_money_text``), and item lines get dense ids ordered by
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +22,10 @@ from rewardlens.functions.columns import epoch_ms_to_ntz, is_decimal_text, neste
 from rewardlens.functions.items import ITEM_FIELDS, MONEY_ITEM_FIELDS, item_model_columns
 from rewardlens.operators.dense_ids import with_running_offsets
 from rewardlens.operators.items import ITEM_LIST, explode_items, items_column
-from rewardlens.session import checkpoint_dir
+from rewardlens.operators.profile import column_fill
+from rewardlens.session import checkpoint_dir, scratch_folder
 from rewardlens.sources.exports import default_output_root, read_export
+from rewardlens.sources.json_exports import read_brand_json, read_receipt_json, read_user_json
 from rewardlens.sources.sinks import read_table, save_table
 
 BRAND_COLUMNS = ["brand_id", "barcode", "brand_code", "category", "category_code",
@@ -216,31 +220,53 @@ def invalid_money_text(spark: SparkSession, export_dir: str) -> DataFrame:
     return invalid_money_rows(read_export(spark, export_dir, "receipt_docs"))
 
 
-def load_model(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and save all four model tables plus the invalid money list.
+def save_model(brands: DataFrame, users: DataFrame, receipts: DataFrame, root: str) -> None:
+    """Build and save the four model tables and the invalid money list, each replaced whole.
 
-    The receipt export is scanned once: the parsed receipt rows (item list
-    text included) are persisted and both the receipt table, the item
-    table and the money quarantine are cut from that copy.  Each table is
-    replaced whole; a rerun produces identical tables and item ids.
-    Returns one row per table with the saved row count.
+    Item lists are parsed once, into a nested column on shared storage; every
+    receipt table then reads only the parts that it needs.
     """
-    root = _root(spark, export_dir, out_dir)
-    checkpoint_dir(spark)
-    brands = read_export(spark, export_dir, "brand_docs")
-    users = read_export(spark, export_dir, "user_docs")
-    receipts = read_export(spark, export_dir, "receipt_docs").persist()
-    try:
-        save_table(brand_table(brands), root, "brand")
-        save_table(user_table(users), root, "user")
+    spark = brands.sparkSession
+    save_table(brand_table(brands), root, "brand")
+    save_table(user_table(users), root, "user")
+    with scratch_folder(spark, "parsed-receipts") as parsed:
+        receipts.withColumn(ITEM_LIST, items_column(receipts)).write.parquet(parsed)
+        receipts = spark.read.parquet(parsed)
         save_table(receipt_table(receipts), root, "receipt")
         save_table(invalid_money_rows(receipts), root, "invalid_money_text")
         save_table(receipt_item_table(receipts), root, "receiptitem")
-    finally:
-        receipts.unpersist()
+
+
+def register_model(spark: SparkSession, root: str) -> None:
+    """Make the saved model tables available to ``spark.sql`` under their names."""
+    for name in MODEL_TABLES:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+
+
+def load_model(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and save the model from the Parquet exports; return each table's saved row count.
+
+    A rerun produces identical tables and item ids.
+    """
+    root = _root(spark, export_dir, out_dir)
+    save_model(*[read_export(spark, export_dir, name) for name in ("brand_docs", "user_docs", "receipt_docs")], root)
     counts = None
     for name in MODEL_TABLES:
         one = read_table(spark, root, name).agg(F.count(F.lit(1)).alias("rows")) \
             .select(F.lit(name).alias("table_name"), "rows")
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def load_json_exports(spark: SparkSession, brands: str, users: str, receipts: str, out_dir: str) -> DataFrame:
+    """Build the model from raw JSON exports, one document per line, plain or gzipped.
+
+    Takes the paths of the three collections, saves the tables under
+    ``out_dir``, registers them for ``spark.sql`` and returns the number of rows
+    and of filled values for each of their columns.
+    """
+    save_model(read_brand_json(spark, brands), read_user_json(spark, users), read_receipt_json(spark, receipts),
+               out_dir)
+    register_model(spark, out_dir)
+    fills = [column_fill(read_table(spark, out_dir, name), name) for name in MODEL_TABLES]
+    return reduce(DataFrame.unionByName, fills)

@@ -15,28 +15,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rewardlens.functions.columns import epoch_ms_to_ntz
 from rewardlens.operators.relational import latest_by
 from rewardlens.plans import model
 from rewardlens.sources.exports import default_output_root, read_export
+from rewardlens.sources.json_exports import USER_JSON_SCHEMA
 from rewardlens.sources.sinks import read_table, save_table, table_exists
 
-_OID = T.StructType([T.StructField("$oid", T.StringType())])
-_DATE = T.StructType([T.StructField("$date", T.LongType())])
-
-# One user document of the text export.
-USER_LINE_SCHEMA = T.StructType([
-    T.StructField("_id", _OID),
-    T.StructField("active", T.BooleanType()),
-    T.StructField("createdDate", _DATE),
-    T.StructField("lastLogin", _DATE),
-    T.StructField("role", T.StringType()),
-    T.StructField("signUpSource", T.StringType()),
-    T.StructField("state", T.StringType()),
-])
-
 SALVAGE_COLUMNS = ["file_name", "line_no", "status", *model.USER_COLUMNS]
 
 
@@ -55,7 +41,7 @@ def salvage_lines(lines: DataFrame) -> DataFrame:
     whole = ((F.schema_of_variant(F.try_variant_get(listed, "$[1]", "variant")) == "BIGINT")
              & (F.schema_of_variant(F.try_variant_get(listed, "$[0]['_id']['$oid']", "variant")) == "STRING"))
     parsed = kept.select("file_name", "line_no", "line", F.coalesce(whole, F.lit(False)).alias("whole"),
-                         F.from_json(F.when(candidate != "", candidate), USER_LINE_SCHEMA)
+                         F.from_json(F.when(candidate != "", candidate), USER_JSON_SCHEMA)
                          .alias("doc"))
     ok = F.col("whole") & F.col("doc._id.$oid").isNotNull()
     doc = F.col("doc")

@@ -55,7 +55,7 @@ RECEIPT_JSON_SCHEMA = T.StructType([
     T.StructField("pointsEarned", T.StringType()),
     T.StructField("purchaseDate", _DATE),
     T.StructField("purchasedItemCount", T.LongType()),
-    T.StructField("rewardsReceiptItemList", T.ArrayType(item_schema())),
+    T.StructField("rewardsReceiptItemList", T.StringType()),
     T.StructField("rewardsReceiptStatus", T.StringType()),
     T.StructField("totalSpent", T.StringType()),
     T.StructField("userId", T.StringType()),
@@ -96,12 +96,30 @@ def read_user_json(spark: SparkSession, path: str, mode: str = "FAILFAST",
     return _unwrap(_read(spark, path, USER_JSON_SCHEMA, mode, multi_line), USER_JSON_SCHEMA)
 
 
-def read_receipt_json(spark: SparkSession, path: str, mode: str = "FAILFAST",
-                      multi_line: bool = False) -> DataFrame:
-    """Receipt documents in the shape of ``receipt_docs``.
+def _items_by_any_case(docs: DataFrame) -> DataFrame:
+    """Turn the item list's JSON text into typed items, whatever the case of its field names.
 
-    The item list stays a nested array here; the model jobs accept it as
-    well as JSON text.
+    The spellings in use come from a pass over the names alone.  If an item
+    has a field in several spellings, the first in code point order counts.
     """
-    return _unwrap(_read(spark, path, RECEIPT_JSON_SCHEMA, mode, multi_line),
-                   RECEIPT_JSON_SCHEMA)
+    listed = F.from_json("rewardsReceiptItemList", "array<map<string,string>>")
+    fields = item_schema().fields
+    names = (docs.select(F.explode(listed).alias("item")).select(F.explode(F.map_keys("item")).alias("name"))
+             .where(F.lower("name").isin([f.name.lower() for f in fields])).distinct())
+    spellings: dict[str, list[str]] = {}
+    for row in sorted(names.collect()):
+        spellings.setdefault(row["name"].lower(), []).append(row["name"])
+
+    def typed(item):
+        return F.struct(*[
+            F.coalesce(F.lit(None), *[item[name] for name in spellings.get(f.name.lower(), [])])
+            .cast("string").try_cast(f.dataType).alias(f.name) for f in fields])
+
+    return docs.withColumn("rewardsReceiptItemList", F.transform(listed, typed))
+
+
+def read_receipt_json(spark: SparkSession, path: str, mode: str = "FAILFAST",
+                      multi_line: bool = False) -> DataFrame:
+    """Receipt documents in the shape of ``receipt_docs``, with the item list as a nested array."""
+    return _items_by_any_case(_unwrap(_read(spark, path, RECEIPT_JSON_SCHEMA, mode, multi_line),
+                                      RECEIPT_JSON_SCHEMA))
