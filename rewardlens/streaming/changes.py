@@ -2,16 +2,16 @@
 
 * ``stream_change_dedupe``: drop redelivered copies (state keyed by
   change id) and append one typed row per change to a clean change table.
-* ``stream_receipt_status``: keep the newest change per receipt as
-  streaming state (``max`` over (modifyDate, change_id, ...)), write the
-  rows each batch updated, and read the current table as the newest version
-  per receipt.  An older change never replaces a newer one, whatever the
-  arrival order or batch boundaries.
+* ``stream_receipt_status``: merge each batch into the status table, which
+  has one row per receipt: its newest change by (modifyDate, change_id).  An
+  older change never replaces a newer one, whatever the arrival order or
+  batch boundaries.
 * ``hourly_status_changes_stream``: count distinct changes per UTC hour and
   status; a change ingested more than 48 hours after its hour ends goes to a
   side table instead.  The rule depends only on the change itself, so the
   counts are exact for any delivery order, and per-batch partial counts are
-  summed on read.
+  summed on read.  A window's final counts are also written once, when it
+  closes.
 """
 
 from __future__ import annotations
@@ -22,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rewardlens.functions.columns import epoch_ms_to_ntz, parse_decimal_text
+from rewardlens.functions.columns import MONEY, epoch_ms_to_ntz
 from rewardlens.operators.relational import latest_by
 from rewardlens.plans.changes import typed_changes
 from rewardlens.sources.exports import default_output_root
 from rewardlens.streaming.tables import (
+    BATCH,
     read_batches,
     read_export_stream,
+    read_latest_snapshot,
     run_stream,
     stream_checkpoint,
     write_batch,
@@ -39,10 +41,10 @@ LATENESS_MS = 48 * HOUR_MS
 
 STATUS_SCHEMA = T.StructType([
     T.StructField("receipt_id", T.StringType()),
-    T.StructField("modify_ms", T.LongType()),
-    T.StructField("last_change_id", T.LongType()),
     T.StructField("rewards_receipt_status", T.StringType()),
-    T.StructField("points_text", T.StringType()),
+    T.StructField("points_earned", MONEY),
+    T.StructField("modified_datetime", T.TimestampNTZType()),
+    T.StructField("last_change_id", T.LongType()),
 ])
 
 HOURLY_SCHEMA = T.StructType([
@@ -51,6 +53,8 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("changes", T.LongType()),
 ])
 
+ARRIVALS_SCHEMA = T.StructType([T.StructField("max_ingested_at", T.TimestampType())])
+
 
 def _root(spark: SparkSession, export_dir: str, out_dir: str | None) -> str:
     return out_dir or default_output_root(spark, export_dir)
@@ -74,40 +78,30 @@ def stream_change_dedupe(spark: SparkSession, export_dir: str, out_dir: str | No
     return spark.read.parquet(table)
 
 
-def _newest_change(stream: DataFrame) -> DataFrame:
-    newest = F.max(F.struct(
-        F.col("modifyDate").alias("modify_ms"), F.col("change_id").alias("last_change_id"),
-        F.col("rewardsReceiptStatus").alias("rewards_receipt_status"),
-        F.col("pointsEarned").alias("points_text"))).alias("c")
-    return stream.groupBy(F.col("receiptId").alias("receipt_id")).agg(newest) \
-        .select("receipt_id", "c.*")
-
-
-def current_receipt_status(spark: SparkSession, table: str) -> DataFrame:
-    """The status table: newest version per receipt over all written batches."""
-    versions = read_batches(spark, table, STATUS_SCHEMA)
-    latest = latest_by(versions, ["receipt_id"], ["modify_ms", "last_change_id"],
-                       ["rewards_receipt_status", "points_text"])
-    return latest.select(
-        "receipt_id", "rewards_receipt_status",
-        parse_decimal_text("points_text").alias("points_earned"),
-        epoch_ms_to_ntz("modify_ms").alias("modified_datetime"), "last_change_id")
-
-
 def stream_receipt_status(spark: SparkSession, export_dir: str, out_dir: str | None = None,
                           trigger: dict | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep a current-status table per receipt from the change stream."""
+    """Keep the ``receipt_status`` table, one row per receipt, from the change stream.
+
+    Each batch writes the whole table anew from its last version, so let
+    batches be large; read it with ``read_latest_snapshot``.
+    """
     root = _root(spark, export_dir, out_dir)
     table = posixpath.join(root, "receipt_status")
-    stream = read_export_stream(spark, export_dir, "receipt_changes", max_files_per_trigger)
+    stream = typed_changes(read_export_stream(spark, export_dir, "receipt_changes", max_files_per_trigger))
+    versions = stream.select("receipt_id", F.col("status").alias("rewards_receipt_status"), "points_earned",
+                             "modified_datetime", F.col("change_id").alias("last_change_id"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*STATUS_SCHEMA.fieldNames()), table, batch_id)
+        previous = read_latest_snapshot(spark, table, before=batch_id)
+        merged = latest_by(batch if previous is None else batch.unionByName(previous), ["receipt_id"],
+                           ["modified_datetime", "last_change_id"], ["rewards_receipt_status", "points_earned"])
+        write_batch(merged.select(*STATUS_SCHEMA.fieldNames()), table, batch_id)
 
-    writer = _newest_change(stream).writeStream.outputMode("update").foreachBatch(upsert)
-    run_stream(writer, stream_checkpoint(root, "receipt_status"), trigger)
-    return current_receipt_status(spark, table)
+    run_stream(versions.writeStream.outputMode("append").foreachBatch(upsert),
+               stream_checkpoint(root, "receipt_status"), trigger)
+    saved = read_latest_snapshot(spark, table)
+    return spark.createDataFrame([], STATUS_SCHEMA) if saved is None else saved
 
 
 def _hour_start_ms(modify_ms) -> F.Column:
@@ -121,21 +115,28 @@ def hourly_counts(spark: SparkSession, table: str) -> DataFrame:
             .agg(F.sum("changes").cast("bigint").alias("changes")))
 
 
-def closed_hourly_windows(spark: SparkSession, out_root: str) -> DataFrame:
-    """Hourly counts whose window can no longer change.
+def _newly_closed(counts: DataFrame, arrivals: DataFrame, batch_id: int) -> DataFrame:
+    """Counts of the windows that close with this batch.
 
     A window closes once a change has arrived more than 48 hours after its
-    end: with arrival-ordered delivery nothing later can still count for it.
+    end: if changes arrive in order, none can still count for it.
     """
-    counts = hourly_counts(spark, posixpath.join(out_root, "hourly_status_changes"))
-    seen = read_batches(spark, posixpath.join(out_root, "hourly_status_arrivals"),
-                        T.StructType([T.StructField("max_ingested_at", T.TimestampType())]))
-    horizon = seen.agg(F.max("max_ingested_at").alias("h")).first()["h"]
-    if horizon is None:
+    latest = F.unix_millis("max_ingested_at")
+    seen = arrivals.where(F.col(BATCH) <= batch_id).agg(
+        F.max(latest).alias("now"), F.max(F.when(F.col(BATCH) < batch_id, latest)).alias("before")).first()
+    if seen["now"] is None:
         return counts.limit(0)
-    horizon_ms = F.unix_millis(F.lit(horizon))
-    window_ms = F.unix_millis(F.col("window_start").cast("timestamp"))
-    return counts.where(window_ms + F.lit(HOUR_MS + LATENESS_MS) < horizon_ms)
+    closes = F.timestamp_add("MILLISECOND", F.lit(HOUR_MS + LATENESS_MS), F.col("window_start"))
+    closed = closes < epoch_ms_to_ntz(F.lit(seen["now"]))
+    if seen["before"] is not None:
+        closed = closed & (closes >= epoch_ms_to_ntz(F.lit(seen["before"])))
+    return counts.where(closed)
+
+
+def closed_hourly_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The final counts of every window that has closed so far."""
+    return read_batches(spark, posixpath.join(root, "closed_status_changes"), HOURLY_SCHEMA) \
+        .select(*HOURLY_SCHEMA.fieldNames())
 
 
 def stream_hourly_status_changes(spark: SparkSession, export_dir: str,
@@ -144,8 +145,9 @@ def stream_hourly_status_changes(spark: SparkSession, export_dir: str,
     """Count status changes per hour and status from the change stream.
 
     Writes per-batch counts to ``hourly_status_changes``, too-late changes
-    to ``late_status_changes`` and the batch's latest arrival time to
-    ``hourly_status_arrivals``; returns the current counts.
+    to ``late_status_changes``, the batch's latest arrival time to
+    ``hourly_status_arrivals`` and each window, once it has closed, to
+    ``closed_status_changes``; returns the current counts.
     """
     root = _root(spark, export_dir, out_dir)
     counts_table = posixpath.join(root, "hourly_status_changes")
@@ -169,6 +171,9 @@ def stream_hourly_status_changes(spark: SparkSession, export_dir: str,
                         .agg(F.count(F.lit(1)).alias("changes")), counts_table, batch_id)
             write_batch(batch.agg(F.max("ingested_at").alias("max_ingested_at")),
                         arrivals_table, batch_id)
+            arrivals = read_batches(spark, arrivals_table, ARRIVALS_SCHEMA)
+            write_batch(_newly_closed(hourly_counts(spark, counts_table), arrivals, batch_id),
+                        posixpath.join(root, "closed_status_changes"), batch_id)
         finally:
             batch.unpersist()
 

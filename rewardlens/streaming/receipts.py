@@ -7,7 +7,7 @@
   a batch is re-run, so an id never changes once written.
 * ``stream_daily_brand_receipts`` counts, per batch, distinct receipts per
   scan day and brand code (each receipt's codes de-duplicated in its own
-  row), and sums the batch counts on read.  Late receipts simply add to an
+  row), and adds them to the saved daily counts.  Late receipts simply add to an
   old day; nothing is dropped, so any arrival order gives the same counts.
 """
 
@@ -27,6 +27,7 @@ from rewardlens.sources.exports import default_output_root
 from rewardlens.streaming.tables import (
     read_batches,
     read_export_stream,
+    read_latest_snapshot,
     run_stream,
     stream_checkpoint,
     write_batch,
@@ -115,17 +116,14 @@ def stream_receipt_ingest(spark: SparkSession, export_dir: str, out_dir: str | N
             .select("receipt_id", F.coalesce("_n", F.lit(0)).cast("bigint").alias("items")))
 
 
-def daily_brand_receipts(spark: SparkSession, table: str) -> DataFrame:
-    """Current daily counts: per-batch counts summed per (day, code)."""
-    return (read_batches(spark, table, DAILY_SCHEMA)
-            .groupBy("scan_date", "brand_code")
-            .agg(F.sum("receipts").cast("bigint").alias("receipts")))
-
-
 def stream_daily_brand_receipts(spark: SparkSession, export_dir: str,
                                 out_dir: str | None = None, trigger: dict | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running distinct receipts per scan day and item brand code."""
+    """Keep the ``daily_brand_receipts`` table: distinct receipts per scan day and item brand code.
+
+    Each batch writes the table anew, with one row per day and code; read it
+    with ``read_latest_snapshot``.
+    """
     root = _root(spark, export_dir, out_dir)
     table = posixpath.join(root, "daily_brand_receipts")
     stream = read_export_stream(spark, export_dir, "receipt_docs", max_files_per_trigger)
@@ -133,10 +131,15 @@ def stream_daily_brand_receipts(spark: SparkSession, export_dir: str,
                           F.to_date(epoch_ms_to_ntz("dateScanned")).alias("scan_date"))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        codes = receipt_codes(batch, keep=["scan_date"], include_null=False)
-        write_batch(codes.groupBy("scan_date", "brand_code")
-                    .agg(F.count(F.lit(1)).alias("receipts")), table, batch_id)
+        counts = (receipt_codes(batch, keep=["scan_date"], include_null=False)
+                  .withColumn("receipts", F.lit(1).cast("bigint")))
+        previous = read_latest_snapshot(spark, table, before=batch_id)
+        if previous is not None:
+            counts = counts.unionByName(previous)
+        write_batch(counts.groupBy("scan_date", "brand_code").agg(F.sum("receipts").alias("receipts")),
+                    table, batch_id)
 
     writer = dated.writeStream.outputMode("append").foreachBatch(count)
     run_stream(writer, stream_checkpoint(root, "daily_brand_receipts"), trigger)
-    return daily_brand_receipts(spark, table)
+    saved = read_latest_snapshot(spark, table)
+    return spark.createDataFrame([], DAILY_SCHEMA) if saved is None else saved

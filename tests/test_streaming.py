@@ -8,6 +8,7 @@ batch job.  Restart tests stop after part of the files and resume.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -20,6 +21,7 @@ from rewardlens.plans.reference_sql import reference_sql
 from rewardlens.streaming import changes as stream_changes
 from rewardlens.streaming import receipts as stream_receipts
 from rewardlens.streaming import users as stream_users
+from rewardlens.streaming.tables import read_latest_snapshot
 
 CHUNKS = 4
 
@@ -44,7 +46,7 @@ def exports_copy(out_dir: str, scale: str, streamed: str, first: int | None = No
     source = data_dir(scale)
     target = os.path.join(out_dir, "exports")
     os.makedirs(target, exist_ok=True)
-    for name in ("brand_docs", "user_docs", "receipt_docs", "user_export_lines", "receipt_changes"):
+    for name in ("brand_docs", "cpg_docs", "user_docs", "receipt_docs", "user_export_lines", "receipt_changes"):
         if name != streamed and not os.path.exists(os.path.join(target, f"{name}.parquet")):
             shutil.copy(os.path.join(source, f"{name}.parquet"), target)
     land(source, target, streamed, CHUNKS, first)
@@ -108,3 +110,32 @@ def test_stream_user_export_equals_upsert(spark, out_dir, scale):
                                                max_files_per_trigger=1)
     batch = users.upsert_users(spark, data_dir(scale), os.path.join(out_dir, "batch"))
     assert normalized(streamed.collect()) == normalized(batch.collect())
+
+
+@pytest.mark.parametrize("job,streamed,table,key", [
+    (stream_changes.stream_receipt_status, "receipt_changes", "receipt_status", ["receipt_id"]),
+    (stream_receipts.stream_daily_brand_receipts, "receipt_docs", "daily_brand_receipts", ["scan_date", "brand_code"]),
+])
+def test_saved_stream_tables_have_one_row_per_key(spark, out_dir, job, streamed, table, key):
+    exports = exports_copy(out_dir, "sf0.001", streamed)
+    model_dir = os.path.join(out_dir, "model")
+    result = job(spark, exports, model_dir, max_files_per_trigger=1)
+    saved = read_latest_snapshot(spark, os.path.join(model_dir, table))
+    assert normalized(saved.collect()) == normalized(result.collect())
+    assert saved.count() == saved.select(*key).distinct().count()
+
+
+def test_hourly_windows_are_written_once_when_they_close(spark, out_dir):
+    source = pq.read_table(data_dir("sf0.001", "receipt_changes.parquet"))
+    in_order = source.sort_by("ingested_at")
+    exports, model_dir = os.path.join(out_dir, "exports"), os.path.join(out_dir, "model")
+    folder = os.path.join(exports, "receipt_changes.parquet")
+    os.makedirs(folder)
+    half = len(in_order) // 2
+    for number, part in enumerate((in_order.slice(0, half), in_order.slice(half))):
+        pq.write_table(part, os.path.join(folder, f"part-{number}.parquet"))
+        counts = stream_changes.stream_hourly_status_changes(spark, exports, model_dir)
+    last = max(in_order["ingested_at"].to_pylist()).replace(tzinfo=None)
+    expected = [r for r in counts.collect() if r["window_start"] + dt.timedelta(hours=49) < last]
+    closed = stream_changes.closed_hourly_windows(spark, model_dir)
+    assert expected and normalized(closed.collect()) == normalized(expected)
