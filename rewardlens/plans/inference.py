@@ -67,9 +67,6 @@ def item_tokens(receipt_docs: DataFrame) -> DataFrame:
     return items.select(
         "receipt_id", "item_position",
         F.col("item.brandCode").alias("brand_code"),
-        F.col("item.description").alias("description"),
-        F.col("item.barcode").alias("barcode"),
-        price.alias("final_price"),
         F.concat(_words(F.col("item.description")), extras).alias("tokens"))
 
 
@@ -320,7 +317,7 @@ def brand_code_fill_quality(spark: SparkSession, export_dir: str) -> DataFrame:
     per_code = filled.groupBy(F.col("inferred_brand_code").alias("brand_code")).agg(
         F.count(F.lit(1)).alias("filled_items"),
         F.avg("confidence").alias("mean_confidence"),
-        F.min("confidence").alias("min_confidence"))
+        F.min("confidence").alias("min_confidence")).checkpoint()
     # One row read back: the number of filled items becomes a literal.
     total = per_code.agg(F.sum("filled_items").alias("n")).first()["n"] or 0
     return per_code.withColumn(
