@@ -101,6 +101,10 @@ def exact_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """The rows of ``docs`` whose text no other document keeps; rows with a NULL doc_id all stay."""
-    dropped = deduplicate(docs, new_index(spark)).where("NOT kept").select("doc_id").distinct()
+    """The rows of ``docs`` whose text no other document keeps.
+
+    Rows with a NULL doc_id all stay.  Rows that share a doc_id stay together
+    if one of them does, so that no text is lost.
+    """
+    dropped = deduplicate(docs, new_index(spark)).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

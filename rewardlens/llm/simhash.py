@@ -204,6 +204,11 @@ def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """One document of each near-duplicate group of ``docs``: that with the smallest doc_id."""
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    """One document of each near-duplicate group of ``docs``: that with the smallest doc_id.
+
+    Rows with a NULL doc_id all stay.  Rows that share a doc_id stay together
+    if one of them does, so that no text is lost.
+    """
+    dropped = near_duplicates(docs).groupBy("doc_id").agg(
+        F.bool_and(F.col("doc_id") != F.col("component_id")).alias("dropped")).where("dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

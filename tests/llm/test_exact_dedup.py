@@ -51,3 +51,9 @@ def test_filter_keeps_one_row_of_each_text(spark):
     kept = exact_dedup.drop_exact_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(normal(r.text) for r in kept.collect()) == sorted({normal(t) for _, t in ROWS})
+
+
+def test_filter_loses_no_text_of_a_repeated_id(spark):
+    docs = spark.createDataFrame([(3, "a"), (5, "a"), (5, "b"), (6, "b"), (None, "a")], "doc_id long, text string")
+    kept = exact_dedup.drop_exact_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "a"), (3, "a"), (5, "a"), (5, "b")]

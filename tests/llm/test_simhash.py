@@ -73,3 +73,10 @@ def test_null_ids_repeated_rows_and_empty_tables(spark):
     got = sorted((r.doc_id or 0, r.component_id or 0) for r in simhash.near_duplicates(docs).collect())
     assert got == [(0, 0), (0, 4), (4, 4), (4, 4)]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_filter_loses_no_text_of_a_repeated_id(spark):
+    docs = spark.createDataFrame([(3, "one text"), (5, "one text"), (5, "another"), (6, "another"), (None, "one text")],
+                                 "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "one text"), (3, "one text"), (5, "another"), (5, "one text")]
