@@ -6,8 +6,9 @@ votes for the diagonal p - t: the place where the template would begin.  A
 template that stands in the text collects its votes on one diagonal, or on
 neighbouring ones where words were put in or left out, so votes of
 neighbouring diagonals are merged.  A span is then verified by the share of
-the template's pairs that it holds: all of them for short phrases, most of
-them for whole notices.
+the template's pairs that it holds: all of them for short phrases and names,
+most of them for whole notices.  Short names begin like longer ones, so the
+longest that stands at a place counts.
 
 The templates are a list in this module, so their pairs are broadcast, and
 only pairs that match leave the scan.
@@ -44,6 +45,24 @@ NOTICES = {
     "all-rights-reserved": "All rights reserved",
 }
 
+# Short names of the Creative Commons licenses, which must stand word by word.
+SHORT_NAMES = {
+    "CC BY-SA": "cc-by-sa",
+    "CC BY-ND": "cc-by-nd",
+    "CC BY-NC": "cc-by-nc",
+    "CC BY-NC-SA": "cc-by-nc-sa",
+    "CC BY-SA-NC": "cc-by-nc-sa",
+    "CC BY-NC-ND": "cc-by-nc-nd",
+    "CC BY-ND-NC": "cc-by-nc-nd",
+}
+# "CC BY" could be other words ("cc by mail") and "CC0" is a single one, so a word beside them must tell that a license is meant.
+SHORT_NAMES |= {
+    beside.format(name): label
+    for name, label in (("CC BY", "cc-by"), ("CC0", "cc0"))
+    for beside in ("under {}", "licensed {}", "license {}", "licence {}", "identifier {}",
+                   "{} 1", "{} 2", "{} 3", "{} 4", "{} license", "{} licence", "{} licensed")
+}
+
 NEIGHBOURS = 2
 LEAST_SHARE = 0.75
 # Stands for a document among the pairs' hashes.
@@ -52,14 +71,23 @@ NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def template_pairs(spark: SparkSession) -> DataFrame:
-    """(pair, template, place, pairs, exact): the hash of every word pair of the templates; some hundred rows."""
+    """The hash of every word pair of the templates; some hundred rows.
+
+    Columns are pair, template (its number), family (templates that are
+    compared with each other), label, place, pairs and exact.  Places in short
+    names count from the word that begins with "cc".
+    """
+    templates = [(text, name, name, True) for text, name in PHRASES.items()]
+    templates += [(text, "short name", name, True) for text, name in SHORT_NAMES.items()]
+    templates += [(text, name, name, False) for name, text in NOTICES.items()]
     rows = []
-    for exact, templates in ((True, {v: k for k, v in PHRASES.items()}), (False, NOTICES)):
-        for name, text in templates.items():
-            words = re.sub(NO_WORD, " ", text.lower()).split()
-            rows += [(a, b, name, i, len(words) - 1, exact) for i, (a, b) in enumerate(zip(words, words[1:]))]
-    table = spark.createDataFrame(rows, "a string, b string, template string, place int, pairs int, exact boolean")
-    return table.select(F.xxhash64("a", "b").alias("pair"), "template", "place", "pairs", "exact")
+    for number, (text, family, label, exact) in enumerate(templates):
+        words = re.sub(NO_WORD, " ", text.lower()).split()
+        start = next(i for i, w in enumerate(words) if w.startswith("cc")) if family == "short name" else 0
+        rows += [(a, b, number, family, label, i - start, len(words) - 1, exact) for i, (a, b) in enumerate(zip(words, words[1:]))]
+    table = spark.createDataFrame(
+        rows, "a string, b string, template int, family string, label string, place int, pairs int, exact boolean")
+    return table.select(F.xxhash64("a", "b").alias("pair"), "template", "family", "label", "place", "pairs", "exact")
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -67,7 +95,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, n_base (places where a phrase of PHRASES stands),
     first_word and last_word (where the first and the last of them start),
-    base_labels, notices (names of NOTICES found) and score (the best verified
+    base_labels, notices (labels of NOTICES and SHORT_NAMES found) and score (the best verified
     share of a template).  NULL and empty texts have no words.  Rows are told
     apart by their place in the scan, so repeated or NULL ids do no harm.
     """
@@ -79,24 +107,28 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     single = rows.select("row", "doc_id", F.size("words").cast("long").alias("n_words"),
                          F.posexplode(F.concat(pairs, F.array(F.lit(ITSELF)))).alias("word", "pair"))
     templates = template_pairs(docs.sparkSession)
-    itself = docs.sparkSession.createDataFrame([(ITSELF, "", 0, 1, False)], templates.schema)
+    itself = docs.sparkSession.createDataFrame([(ITSELF, -1, "", "", 0, 1, False)], templates.schema)
     matches = single.join(F.broadcast(templates.union(itself)), "pair")
-    votes = (matches.groupBy("row", "doc_id", "n_words", "template", "pairs", "exact",
+    votes = (matches.groupBy("row", "doc_id", "n_words", "template", "family", "label", "pairs", "exact",
                              (F.col("word") - F.col("place")).alias("diagonal"))
              .agg(F.collect_list("place").alias("places")))
-    near = (Window.partitionBy("row", "template").orderBy("diagonal")
-            .rangeBetween(-NEIGHBOURS, NEIGHBOURS))
+    family = Window.partitionBy("row", "family").orderBy("diagonal")
+    near = family.rangeBetween(-NEIGHBOURS, NEIGHBOURS)
     held = F.when(F.col("exact"), F.size("places")).otherwise(
         F.size(F.array_distinct(F.flatten(F.collect_list("places").over(near)))))
-    spans = votes.select("row", "doc_id", "n_words", "template", "exact", "diagonal", (held / F.col("pairs")).alias("share"))
-    is_base = F.col("exact") & (F.col("share") == 1)
-    is_notice = ~F.col("exact") & (F.col("template") != "") & (F.col("share") >= LEAST_SHARE)
+    whole = F.col("exact") & (F.size("places") == F.col("pairs"))
+    longest = F.max(F.when(whole, F.length("label"))).over(family.rangeBetween(0, 0))
+    spans = votes.select("row", "doc_id", "n_words", "family", "label", "exact", "diagonal", (held / F.col("pairs")).alias("share"),
+                         (whole & (F.length("label") == longest)).alias("stands"))
+    is_name = F.col("stands") & (F.col("family") == "short name")
+    is_base = F.col("stands") & ~is_name
+    is_notice = is_name | ~F.col("exact") & (F.col("label") != "") & (F.col("share") >= LEAST_SHARE)
     return spans.groupBy("row", "doc_id", "n_words").agg(
         F.count_if(is_base).alias("n_base"),
         F.min(F.when(is_base, F.col("diagonal"))).cast("long").alias("first_word"),
         F.max(F.when(is_base, F.col("diagonal"))).cast("long").alias("last_word"),
-        F.array_sort(F.collect_set(F.when(is_base, F.col("template")))).alias("base_labels"),
-        F.array_sort(F.collect_set(F.when(is_notice, F.col("template")))).alias("notices"),
+        F.array_sort(F.collect_set(F.when(is_base, F.col("label")))).alias("base_labels"),
+        F.array_sort(F.collect_set(F.when(is_notice, F.col("label")))).alias("notices"),
         F.max(F.when(is_base | is_notice, F.col("share")).otherwise(0.0)).alias("score")).drop("row")
 
 

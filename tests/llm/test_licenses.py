@@ -32,6 +32,20 @@ def test_phrases_equal_plain_search(spark, tmp_path):
     assert got[6].score == 0 and got[0].score == 1
 
 
+def test_short_creative_commons_names(spark):
+    wanted = {
+        "Licensed under CC BY-NC 4.0.": ["cc-by-nc"], "Licensed under CC BY 4.0.": ["cc-by"], "Licensed under CC BY": ["cc-by"],
+        "licensed under a cc by-sa license": ["cc-by-sa"], "Licensed under CC BY-ND.": ["cc-by-nd"],
+        "Licensed under CC BY-NC-SA 3.0": ["cc-by-nc-sa"], "Text (CC BY-NC-ND)": ["cc-by-nc-nd"],
+        "Licensed under CC0.": ["cc0"], "CC0 1.0 Universal": ["cc0"], "SPDX-License-Identifier: CC-BY-4.0": ["cc-by"],
+        "Text: CC BY 4.0, pictures: CC BY-NC 4.0": ["cc-by", "cc-by-nc"], "Send it cc by mail, by NC 4": [], "under cc": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
+    assert {text: got[i].notices for i, text in enumerate(wanted)} == wanted
+    assert all(r.score == (1 if r.notices else 0) and r.n_base == 0 for r in got.values())
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "mit license"), (None, "x"), (3, "mit license"), (3, "mit license")], "doc_id long, text string")
     assert sorted(r.n_base for r in licenses.scan_licenses(docs).collect()) == [0, 1, 1, 1]
