@@ -31,6 +31,8 @@ ARCHIVE_RECORDS = 5_000
 DATE = "1970-01-01T00:00:00Z"
 CHUNK = 1 << 15
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+BLANK_LINE = re.compile(rb"\r\n\r\n")
 
 RECORD = """archive string, begin long, end long, error string, page_id long, record_type string, refers_to long,
             url string, payload_bytes long, payload_digest string, payload binary"""
@@ -76,12 +78,12 @@ def member(data: memoryview, begin: int) -> tuple[bytes, int]:
 
 def parse(data: bytes | memoryview, begin: int = 0) -> tuple[dict, int]:
     """The record at ``begin`` of uncompressed data, and its end.  Raises ValueError if a check fails."""
-    top = bytes(data[begin:begin + CHUNK])
-    head = top.find(b"\r\n\r\n")
-    if not START.match(top) or top[0] != 87 or head < 0:
+    # A header has no greatest length, as URLs have none.
+    blank = BLANK_LINE.search(data, begin) if VERSION.match(data, begin) else None
+    if not blank:
         raise ValueError("no record header")
-    fields = dict(x.split(": ", 1) for x in top[:head].decode("utf-8").split("\r\n")[1:])
-    start = begin + head + 4
+    fields = dict(x.split(": ", 1) for x in bytes(data[begin:blank.start()]).decode("utf-8").split("\r\n")[1:])
+    start = blank.end()
     end = start + int(fields["Content-Length"])
     block = bytes(data[start:end])
     if bytes(data[end:end + 4]) != b"\r\n\r\n":

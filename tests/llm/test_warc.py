@@ -9,7 +9,8 @@ import hashlib
 from rewardlens.llm import warc
 
 PAGES = [(5, "http://a/", "<p>one</p>"), (3, "http://b/", "<p>one</p>"), (9, None, "<p>one</p>"), (1, "x\r\ny", ""), (2, "u", None),
-         (4, "http://c/é", "WARC/1.1\r\n fake \x00 é"), (7, "big", "".join(f"<b>{i * i}</b>" for i in range(90_000)))]
+         (4, "http://c/é", "WARC/1.1\r\n fake \x00 é"), (7, "big", "".join(f"<b>{i * i}</b>" for i in range(90_000))),
+         (8, "http://d/?q=" + "long" * 25_000, "<p>long</p>")]
 
 
 def test_pages_equal_a_plain_grouping(spark, tmp_path):
@@ -34,6 +35,7 @@ def test_archives_hold_the_payloads(spark, tmp_path):
     html = {p: (h or "").encode() for p, _, h in PAGES}
     assert all(bytes(r.payload) == html[r.page_id] for r in rows if r.record_type == "response" and r.page_id)
     assert {r.page_id for r in rows if r.record_type == "revisit"} == {5, 9}
+    assert [r.url for r in rows if r.page_id == 8] == [url for page, url, _ in PAGES if page == 8]
     warc.write_archives(pages.limit(0), f"{tmp_path}/none")
     assert warc.read_archives(spark, f"{tmp_path}/none").count() == 0
 
