@@ -58,5 +58,6 @@ def stakeholder_report(spark: SparkSession, export_dir: str, out_dir: str | None
     for answer in answers[1:]:
         report = report.unionByName(answer)
     ranked = with_rank(report, ["question"], "value").where(F.col("rank") <= TOP_BRANDS)
-    save_table(ranked.select("question", "subject", "rank", "value").coalesce(1), root, "stakeholder_report")
+    # The few rows left are shuffled into one file; coalesce(1) would rank all brand codes in that one task.
+    save_table(ranked.select("question", "subject", "rank", "value").repartition(1), root, "stakeholder_report")
     return read_table(spark, root, "stakeholder_report")

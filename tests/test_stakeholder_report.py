@@ -7,7 +7,7 @@ from collections import defaultdict
 from decimal import Decimal, InvalidOperation
 
 from compare import data_dir
-from rewardlens.plans import business, changes, users
+from rewardlens.plans import business, changes, stakeholder, users
 from rewardlens.plans.stakeholder import stakeholder_report
 from rewardlens.functions.columns import ntz_to_epoch_ms
 from rewardlens.sources.exports import read_export
@@ -20,9 +20,12 @@ def number(text):
         return None
 
 
-def test_answers_equal_plain_counting(spark, out_dir):
-    exports = data_dir("sf0.001")
+def test_answers_equal_plain_counting(spark, out_dir, monkeypatch):
+    exports, saved, save = data_dir("sf0.001"), [], stakeholder.save_table
+    monkeypatch.setattr(stakeholder, "save_table", lambda df, *args: (saved.append(df), save(df, *args))[1])
     report = {tuple(r) for r in stakeholder_report(spark, exports, out_dir + "/report").collect()}
+    # Only a shuffle keeps the ranking before it in many tasks.
+    assert saved[0]._jdf.queryExecution().optimizedPlan().toString().startswith("Repartition 1, true")
     status = {r["receipt_id"]: r["rewards_receipt_status"]
               for r in changes.apply_receipt_changes(spark, exports, out_dir + "/plain").collect()}
     periods = business.reporting_periods(spark, exports).first().asDict()
