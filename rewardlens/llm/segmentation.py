@@ -23,6 +23,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -268,7 +269,7 @@ def piece_ids(took: np.ndarray, starts: np.ndarray, sampler: Sampler, pieces: Pi
     return ids.astype(np.int32), np.diff(ends[np.searchsorted(at, np.append(starts, len(took)))])
 
 
-def encode(docs: DataFrame, pieces: Pieces, samples: int = SAMPLES) -> DataFrame:
+def encode(docs: DataFrame, pieces: Pieces, samples: int = SAMPLES, decoded: bool = False) -> DataFrame:
     """Up to ``samples`` different segmentations of every ``text``, seeded by ``doc_id``.
 
     Returns doc_id, sample (from 0), ids, log_prob (the segmentation's
@@ -277,6 +278,8 @@ def encode(docs: DataFrame, pieces: Pieces, samples: int = SAMPLES) -> DataFrame
     segmentations gets as many rows; ways less likely than 1e-16 of their
     rivals don't count.  NULL and empty texts have one, without
     pieces.  Repeated rows get the same samples.  A NULL doc_id has a seed too.
+    With ``decoded``, a last column ``text`` has what the ids decode to.  The
+    task that made the ids decodes them, so that they needn't travel twice.
     """
     sent = docs.sparkSession.sparkContext.broadcast(pieces)
 
@@ -306,8 +309,13 @@ def encode(docs: DataFrame, pieces: Pieces, samples: int = SAMPLES) -> DataFrame
                 yield _rows(part.column("doc_id").take(pa.array(full[alive])), number, ids, counts[alive],
                             log_prob[alive], inclusion[alive])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id").alias("seed"),
-                       text_or_empty().alias("text")).mapInArrow(work, ENCODED)
+    def work_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in work(batches):
+            yield pa.RecordBatch.from_arrays([*rows.columns, texts_of(rows.column("ids"), sent.value)], [*rows.schema.names, "text"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id").alias("seed"),
+                       text_or_empty().alias("text"))
+    return rows.mapInArrow(work_and_decode, f"{ENCODED}, text string") if decoded else rows.mapInArrow(work, ENCODED)
 
 
 def _rows(doc_id: pa.Array, sample: int, ids: np.ndarray, counts: np.ndarray, log_prob: np.ndarray,
@@ -318,6 +326,17 @@ def _rows(doc_id: pa.Array, sample: int, ids: np.ndarray, counts: np.ndarray, lo
          pa.array(log_prob), pa.array(log_inclusion)], ["doc_id", "sample", "ids", "log_prob", "log_inclusion"])
 
 
+def texts_of(ids: pa.ListArray, pieces: Pieces) -> pa.Array:
+    """The text of each list of ids, NULL for NULL."""
+    parts = pa.array(pieces.texts, pa.binary()).take(ids.values)
+    joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, parts), b"")
+    try:
+        texts = pc.binary_slice(joined, 1).cast(pa.string())  # without the space that encoding puts first
+    except pa.ArrowInvalid:  # ids that no text gives can end within a character
+        return pa.array([pieces.decode(x.values.to_numpy()) if x.is_valid else None for x in ids], pa.string())
+    return pc.if_else(ids.is_valid(), texts, None)
+
+
 def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """The rows of ``encoded`` with the ``text`` of their ``ids`` in their place; NULL ids give a NULL text."""
     sent = encoded.sparkSession.sparkContext.broadcast(pieces)
@@ -325,16 +344,19 @@ def decode(encoded: DataFrame, pieces: Pieces) -> DataFrame:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [sent.value.decode(x.values.to_numpy()) if x.is_valid else None for x in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(texts, pa.string())], [*others, "text"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, others), texts_of(batch.column("ids"), sent.value)], [*others, "text"])
 
     schema = encoded.select(*others).schema.add("text", "string")
     return encoded.mapInArrow(work, schema)
 
 
 def encoded_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Different segmentations of every document, for training with subword regularisation."""
-    return encode(read_table(spark, corpus_dir, "documents"), load_pieces())
+    """Different segmentations of every document, for training with subword regularisation.
+
+    ``text_sha1`` is the digest of the text that the ids decode to, to compare with the document's.
+    """
+    rows = encode(read_table(spark, corpus_dir, "documents"), load_pieces(), decoded=True)
+    return rows.withColumn("text_sha1", F.sha1("text")).drop("text")
 
 
 def encode_kept(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:

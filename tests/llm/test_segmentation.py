@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rewardlens.llm import segmentation
@@ -84,3 +86,19 @@ def test_round_trip_of_odd_texts(spark, pieces):
     kinds = Counter((r.doc_id, tuple(r.ids)) for r in again)
     assert all(n == (2 if i == 0 else 1) for (i, _), n in kinds.items())
     assert segmentation.encode(docs.limit(0), pieces).count() == 0
+
+
+def test_every_encoded_document_decodes_to_its_text(spark, tmp_path):
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = segmentation.encoded_documents(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == set(range(len(TEXTS)))
+    assert all(r.text_sha1 == hashlib.sha1((TEXTS[r.doc_id] or "").encode()).hexdigest() for r in rows)
+
+
+def test_texts_of_any_ids(pieces):
+    byte = pieces.first_byte
+    # Made up for the test: the second list ends within a character.
+    ids = pa.array([[byte + 32, byte + 65], [byte + 32, byte + 0xC3], None, []], pa.list_(pa.int32()))
+    assert segmentation.texts_of(ids, pieces).to_pylist() == ["A", "\ufffd", None, ""]
+    assert segmentation.texts_of(ids[2:], pieces).to_pylist() == [None, ""]
+    assert segmentation.texts_of(ids[:1], pieces).to_pylist() == ["A"]
