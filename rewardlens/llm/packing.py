@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
 from bisect import bisect
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, islice
 
@@ -42,36 +43,53 @@ BLOCK = 128
 UNIT = 1 << 16
 # If there are more sources than this, they share so many queues.
 MOST_QUEUES = 256
-# Encoded words are forgotten once there are more than this.
-MOST_WORDS = 500_000
+# So many words are remembered: those that came first, which are mostly the common ones.
+MOST_PARTS = 300_000
+# Words of these characters are made of runs that don't depend on each other.  The apostrophe isn't among them.
+COMMON = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9\n!-&(-/:-@\[-`{-~]*")
+RUN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[^A-Za-zÀ-ÖØ-öø-ÿ0-9\n]+")
+# Texts and ids that a task holds at once stay near this many bytes.
+HELD = 2 << 20
 
+Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
-class WordIds:
-    """Token ids of texts.  No token spans a space, so every different word is encoded once."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self.forget()
+class Known:
+    """Token ids of texts.  They are split into parts, and every different part is encoded once."""
 
-    def forget(self) -> None:
-        self.words = Numbers({None: 0})  # None is the end of a document
-        self.ids, self.sizes = np.array([END], "<u4"), np.ones(1, np.int64)
+    def __init__(self, split: Callable[[str], list[str]], encode: Encoder) -> None:
+        self.split, self.encode = split, encode
+        self.parts, self.ids, self.sizes = Numbers(), np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the number of ids of each."""
-        if len(self.words) > MOST_WORDS:
-            self.forget()
-        parts = [[*text.split(" "), None] for text in texts]
-        numbers = np.fromiter(map(self.words.__getitem__, chain.from_iterable(parts)), np.int64)
-        fresh = self.tokenizer.encode_batch_fast(list(islice(self.words, len(self.sizes), None)), add_special_tokens=False)
-        found = [x.ids for x in fresh]
-        self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, found), np.int64, len(found))))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), "<u4")))
+        while len(self.parts) > MOST_PARTS:
+            self.parts.popitem()
+        self.sizes = self.sizes[:MOST_PARTS]
+        self.ids = self.ids[:self.sizes.sum()]
+        parts = list(map(self.split, texts))
+        numbers = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(parts)), np.int64)
+        ids, sizes = self.encode(list(islice(self.parts, len(self.sizes), None)))
+        self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
         begins, sizes = (np.cumsum(self.sizes) - self.sizes)[numbers], self.sizes[numbers]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(begins - ends + sizes, sizes) + np.arange(sizes.sum())]
-        last = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))) - 1
-        return ids, np.diff(ends[last], prepend=0)
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        last = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+        return self.ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])], np.diff(ends[last], prepend=0)
+
+
+def runs(word: str) -> list[str]:
+    """Split a word of common characters between letters, digits and signs, as tokenizers do."""
+    return RUN.findall(word) if COMMON.fullmatch(word) else [word]
+
+
+def tokens_of(tokenizer: Tokenizer) -> Known:
+    """An encoder that remembers words.  No token spans a space."""
+    def encode(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for at in range(0, len(parts), 10_000)
+                 for x in tokenizer.encode_batch_fast(parts[at: at + 10_000], add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found))
+
+    return Known(lambda text: text.split(" "), Known(runs, encode))
 
 
 @dataclass(frozen=True)
@@ -139,13 +157,13 @@ def queued_ids(docs: DataFrame, tokenizer: Tokenizer, most_queues: int = MOST_QU
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
     if docs.select(source).distinct().limit(most_queues + 1).count() > most_queues:
         source = F.pmod(F.xxhash64(source), F.lit(most_queues)).cast("string")
-    sent = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    sent = docs.sparkSession.sparkContext.broadcast(tokens_of(tokenizer))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, taken, part = WordIds(sent.value), Counter(), TaskContext.get().partitionId()
-        for batch in slices(batches, "text"):
-            ids, sizes = words.encode(batch.column("text").to_pylist())
-            before = []
+        taken, part = Counter(), TaskContext.get().partitionId()
+        for batch in slices(batches, "text", HELD):
+            ids, sizes = sent.value(batch.column("text").to_pylist())
+            ids, sizes, before = np.insert(ids, np.cumsum(sizes), END), sizes + 1, []
             for queue, n in zip(batch.column("queue").to_pylist(), sizes.tolist()):
                 before.append(taken[queue])
                 taken[queue] += n
@@ -199,7 +217,7 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, targets: dict[str, float] | None
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = schedule.tail()
-        for batch in slices(batches, "ids"):
+        for batch in slices(batches, "ids", HELD):
             rows, pieces, ids = [], [], []
             columns = (batch.column(c).to_pylist() for c in ("queue", "first", "n_tokens"))
             for i, (queue, first, n) in enumerate(zip(*columns)):
