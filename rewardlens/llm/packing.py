@@ -21,6 +21,7 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, islice
 
 import numpy as np
@@ -45,8 +46,9 @@ UNIT = 1 << 16
 MOST_QUEUES = 256
 # So many words are remembered: those that came first, which are mostly the common ones.
 MOST_PARTS = 300_000
-# Words of these characters are made of runs that don't depend on each other.  The apostrophe isn't among them.
-COMMON = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9\n!-&(-/:-@\[-`{-~]*")
+# Words of these characters are made of runs that don't depend on each other.  The apostrophe isn't
+# among them, nor the sign that special tokens begin with.
+COMMON = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9\n!-&(-/:;=-@\[-`{-~]*")
 RUN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[^A-Za-zÀ-ÖØ-öø-ÿ0-9\n]+")
 # Texts and ids that a task holds at once stay near this many bytes.
 HELD = 2 << 20
@@ -77,19 +79,25 @@ class Known:
         return self.ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])], np.diff(ends[last], prepend=0)
 
 
+def words(text: str) -> list[str]:
+    """Split a text where no token goes on."""
+    return text.split(" ")
+
+
 def runs(word: str) -> list[str]:
     """Split a word of common characters between letters, digits and signs, as tokenizers do."""
     return RUN.findall(word) if COMMON.fullmatch(word) else [word]
 
 
-def tokens_of(tokenizer: Tokenizer) -> Known:
-    """An encoder that remembers words.  No token spans a space."""
-    def encode(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for at in range(0, len(parts), 10_000)
-                 for x in tokenizer.encode_batch_fast(parts[at: at + 10_000], add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found))
+def encoded(tokenizer: Tokenizer, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    found = [x.ids for at in range(0, len(parts), 10_000)
+             for x in tokenizer.encode_batch_fast(parts[at: at + 10_000], add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found))
 
-    return Known(lambda text: text.split(" "), Known(runs, encode))
+
+def tokens_of(tokenizer: Tokenizer) -> Known:
+    """An encoder that remembers words."""
+    return Known(words, Known(runs, partial(encoded, tokenizer)))
 
 
 @dataclass(frozen=True)
