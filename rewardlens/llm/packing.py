@@ -19,13 +19,13 @@ import posixpath
 import re
 from bisect import bisect
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -50,54 +50,50 @@ MOST_PARTS = 300_000
 # among them, nor the sign that special tokens begin with.
 COMMON = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9\n!-&(-/:;=-@\[-`{-~]*")
 RUN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[^A-Za-zÀ-ÖØ-öø-ÿ0-9\n]+")
-# Texts and ids that a task holds at once stay near this many bytes.
-HELD = 2 << 20
 
-Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
+def runs(word: str) -> list[str]:
+    """Split a word of common characters between letters, digits and signs, as tokenizers do."""
+    return RUN.findall(word) if COMMON.fullmatch(word) else [word]
+
+
+def chosen(ids: np.ndarray, sizes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the numbered parts one after another, and where each part begins and ends."""
+    begins, sizes = (np.cumsum(sizes) - sizes)[numbers], sizes[numbers]
+    ends = np.concatenate(([0], np.cumsum(sizes)))
+    return ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
-class Known:
-    """Token ids of texts.  They are split into parts, and every different part is encoded once."""
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Encoder) -> None:
-        self.split, self.encode = split, encode
+class Encoder:
+    """Token ids of texts.  Texts are split where no token goes on, and common parts are encoded once."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
         self.parts, self.ids, self.sizes = Numbers(), np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def learn(self, parts: list[str]) -> None:
+        """Add the ids of new parts.  Plain letters need nothing of the tokenizer but its merges."""
+        merges = self.tokenizer.model
+        found = [[x.id for x in merges.tokenize(part.lower())] if part.isascii() and part.isalpha()
+                 else self.tokenizer.encode(part, add_special_tokens=False).ids for part in parts]
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), "<u4")))
+        self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, found), np.int64, len(found))))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the number of ids of each."""
         while len(self.parts) > MOST_PARTS:
             self.parts.popitem()
         self.sizes = self.sizes[:MOST_PARTS]
         self.ids = self.ids[:self.sizes.sum()]
-        parts = list(map(self.split, texts))
+        split = pc.split_pattern(texts, " ")
+        words = split.flatten().dictionary_encode()
+        parts = list(map(runs, words.dictionary.to_pylist()))
         numbers = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(parts)), np.int64)
-        ids, sizes = self.encode(list(islice(self.parts, len(self.sizes), None)))
-        self.ids, self.sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
-        begins, sizes = (np.cumsum(self.sizes) - self.sizes)[numbers], self.sizes[numbers]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        last = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
-        return self.ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])], np.diff(ends[last], prepend=0)
-
-
-def words(text: str) -> list[str]:
-    """Split a text where no token goes on."""
-    return text.split(" ")
-
-
-def runs(word: str) -> list[str]:
-    """Split a word of common characters between letters, digits and signs, as tokenizers do."""
-    return RUN.findall(word) if COMMON.fullmatch(word) else [word]
-
-
-def encoded(tokenizer: Tokenizer, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    found = [x.ids for at in range(0, len(parts), 10_000)
-             for x in tokenizer.encode_batch_fast(parts[at: at + 10_000], add_special_tokens=False)]
-    return np.fromiter(chain.from_iterable(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found))
-
-
-def tokens_of(tokenizer: Tokenizer) -> Known:
-    """An encoder that remembers words."""
-    return Known(words, Known(runs, partial(encoded, tokenizer)))
+        self.learn(list(islice(self.parts, len(self.sizes), None)))
+        ids, ends = chosen(self.ids, self.sizes, numbers)
+        ends = ends[np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))]
+        ids, ends = chosen(ids, np.diff(ends, prepend=0), words.indices.to_numpy())
+        return ids, np.diff(ends[np.cumsum(split.value_lengths().to_numpy())], prepend=0)
 
 
 @dataclass(frozen=True)
@@ -165,12 +161,12 @@ def queued_ids(docs: DataFrame, tokenizer: Tokenizer, most_queues: int = MOST_QU
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
     if docs.select(source).distinct().limit(most_queues + 1).count() > most_queues:
         source = F.pmod(F.xxhash64(source), F.lit(most_queues)).cast("string")
-    sent = docs.sparkSession.sparkContext.broadcast(tokens_of(tokenizer))
+    sent = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken, part = Counter(), TaskContext.get().partitionId()
-        for batch in slices(batches, "text", HELD):
-            ids, sizes = sent.value(batch.column("text").to_pylist())
+        for batch in slices(batches, "text"):
+            ids, sizes = sent.value(batch.column("text"))
             ids, sizes, before = np.insert(ids, np.cumsum(sizes), END), sizes + 1, []
             for queue, n in zip(batch.column("queue").to_pylist(), sizes.tolist()):
                 before.append(taken[queue])
@@ -200,6 +196,7 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, targets: dict[str, float] | None
     named get their share of all tokens.  Sources whose queue is empty leave
     their room to the others.
 
+    The tokenizer must be one that lower-cases text and drops its white space.
     NULL text counts as empty, which leaves the end id; a NULL source is a
     source of its own.  Repeated rows are packed each time, and NULL ids stay
     NULL.  An empty table gives no pieces.  The ids wait in a folder under the
@@ -225,7 +222,7 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, targets: dict[str, float] | None
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = schedule.tail()
-        for batch in slices(batches, "ids", HELD):
+        for batch in slices(batches, "ids"):
             rows, pieces, ids = [], [], []
             columns = (batch.column(c).to_pylist() for c in ("queue", "first", "n_tokens"))
             for i, (queue, first, n) in enumerate(zip(*columns)):
