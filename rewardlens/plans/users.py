@@ -13,7 +13,7 @@ is reduced map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardlens.functions.columns import epoch_ms_to_ntz
@@ -26,6 +26,19 @@ from rewardlens.sources.sinks import read_table, save_table, table_exists
 SALVAGE_COLUMNS = ["file_name", "line_no", "status", *model.USER_COLUMNS]
 
 
+def exported_user(doc: Column) -> list[Column]:
+    """The typed user columns of a parsed JSON user document."""
+    return [
+        doc["_id"]["$oid"].alias("user_id"),
+        doc["state"].alias("state"),
+        epoch_ms_to_ntz(doc["createdDate"]["$date"]).alias("created_datetime"),
+        epoch_ms_to_ntz(doc["lastLogin"]["$date"]).alias("last_login_datetime"),
+        doc["role"].alias("role"),
+        doc["active"].alias("active"),
+        doc["signUpSource"].alias("sign_up_source"),
+    ]
+
+
 def salvage_lines(lines: DataFrame) -> DataFrame:
     """Status and recovered user columns for every non-blank export line.
 
@@ -36,31 +49,19 @@ def salvage_lines(lines: DataFrame) -> DataFrame:
     """
     kept = lines.where(~F.col("line").rlike(r"(?U)^\s*$"))
     candidate = F.regexp_extract(F.col("line"), r"(?s)(\{.*\})", 1)
-    # In a list with a number behind it, one strict JSON value is followed by that number; anything else isn't.
+    # In a list with a number behind it, one strict JSON value is followed by that number and the list's end.
     listed = F.try_parse_json(F.concat(F.lit("["), candidate, F.lit(",0]")))
     whole = ((F.schema_of_variant(F.try_variant_get(listed, "$[1]", "variant")) == "BIGINT")
+             & F.try_variant_get(listed, "$[2]", "variant").isNull()
              & (F.schema_of_variant(F.try_variant_get(listed, "$[0]['_id']['$oid']", "variant")) == "STRING"))
     parsed = kept.select("file_name", "line_no", "line", F.coalesce(whole, F.lit(False)).alias("whole"),
                          F.from_json(F.when(candidate != "", candidate), USER_JSON_SCHEMA)
                          .alias("doc"))
     ok = F.col("whole") & F.col("doc._id.$oid").isNotNull()
-    doc = F.col("doc")
-
-    def field(expr):
-        return F.when(ok, expr)
-
     return parsed.select(
         "file_name", "line_no",
         F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
-        field(doc.getField("_id").getField("$oid")).alias("user_id"),
-        field(doc.getField("state")).alias("state"),
-        field(epoch_ms_to_ntz(doc.getField("createdDate").getField("$date")))
-        .alias("created_datetime"),
-        field(epoch_ms_to_ntz(doc.getField("lastLogin").getField("$date")))
-        .alias("last_login_datetime"),
-        field(doc.getField("role")).alias("role"),
-        field(doc.getField("active")).alias("active"),
-        field(doc.getField("signUpSource")).alias("sign_up_source"),
+        *exported_user(F.when(ok, F.col("doc"))),
         "line",
     )
 

@@ -65,7 +65,7 @@ def test_stream_and_batch_model_keep_apart(spark, sf001, out_dir):
 # Lines made up for the test; all but the first two are damaged.
 LINES = ['{"_id":{"$oid":"a"},"role":"x"}', 'junk\x00{"_id":{"$oid":"b"}}', '{"_id":{"$oid":"c"}}}', '{"_id":{"$oid":"d"}} {"_id":{"$oid":"e"}}',
          "{'_id':{'$oid':'f'}}", '{"_id":{"$oid":5}}', '{"_id":{"$oid":"g"}}] [{"_id":{"$oid":"h"}}', '{"_id":{"$oid":"i"}},{"_id":{"$oid":"j"}}',
-         '{"_id":}', "\x00\x00"]
+         '{"_id":{"$oid":"k"}},5,{"b":1}', '{"_id":}', "\x00\x00"]
 
 
 def test_salvage_accepts_whole_documents_only(spark):
