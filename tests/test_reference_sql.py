@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, data_dir
-from rewardlens.plans import business, changes, links, model, products, quality, timelines, users
+from rewardlens.plans import business, causes, changes, links, model, products, quality, timelines, users
 from rewardlens.plans.reference_sql import reference_sql
 
 QUERIES = {
@@ -56,6 +56,7 @@ QUERIES = {
     "dedupe_users": users.dedupe_users,
     "receipt_status_as_of": changes.receipt_status_as_of,
     "receipt_status_history": changes.receipt_status_history,
+    "quality_issue_causes": causes.quality_issue_causes,
     "suggest_brand_links": links.suggest_brand_links,
     "brands_bought_together": products.brands_bought_together,
     "manufacturer_month_report": products.manufacturer_month_report,
