@@ -13,9 +13,11 @@ index then names the batch's own documents as keepers.
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +39,17 @@ class DigestIndex:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, buckets: int) -> DigestIndex:
-        """Open the index at ``path``, or start one there.
+        """Open the index at ``path``, or start one there with so many ``buckets``.
 
-        ``buckets`` is fixed when the index starts: pass the same number each time.
+        An index keeps the number that it was started with, which lies beside its digests.
         """
+        note = posixpath.join(path, "_buckets")
+        try:
+            buckets = spark.read.parquet(note).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            spark.range(buckets, buckets + 1).write.parquet(note)
         table = f"digest_index_{uuid.uuid4().hex}"
         spark.sql(f"""
             CREATE TABLE {table} (digest BINARY, keep_id BIGINT) USING parquet

@@ -21,7 +21,7 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rewardlens.llm.corpus import read_table, slices, text_or_empty
-from rewardlens.llm.pieces import Numbers
 from rewardlens.session import scratch_path
 
 SEQUENCE = 4096
@@ -45,10 +45,11 @@ UNIT = 1 << 16
 # If there are more sources than this, they share so many queues.
 MOST_QUEUES = 256
 # So many words are remembered: those that came first, which are mostly the common ones.
-MOST_PARTS = 300_000
+MOST_PARTS = 500_000
 # Words of these characters are made of runs that don't depend on each other.  The apostrophe isn't
 # among them, nor the sign that special tokens begin with.
 COMMON = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ0-9\n!-&(-/:;=-@\[-`{-~]*")
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 RUN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[^A-Za-zÀ-ÖØ-öø-ÿ0-9\n]+")
 
 
@@ -65,34 +66,39 @@ def chosen(ids: np.ndarray, sizes: np.ndarray, numbers: np.ndarray) -> tuple[np.
 
 
 class Encoder:
-    """Token ids of texts.  Texts are split where no token goes on, and common parts are encoded once."""
+    """Token ids of texts.  Texts are split where no token goes on, and common words are encoded once."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self.parts, self.ids, self.sizes = Numbers(), np.zeros(0, "<u4"), np.zeros(0, np.int64)
-
-    def learn(self, parts: list[str]) -> None:
-        """Add the ids of new parts.  Plain letters need nothing of the tokenizer but its merges."""
-        merges = self.tokenizer.model
-        found = [[x.id for x in merges.tokenize(part.lower())] if part.isascii() and part.isalpha()
-                 else self.tokenizer.encode(part, add_special_tokens=False).ids for part in parts]
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), "<u4")))
-        self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, found), np.int64, len(found))))
+        self.tokenizer, self.merges = tokenizer, tokenizer.model
+        in_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.alphabet = {ord(c): in_bytes(c)[0][0] for c in map(chr, range(0xC0, 0x100))}
+        self.parts: dict[str, list[int]] = {}  # of runs in words
+        self.words, self.ids, self.sizes = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
+
+    def part_ids(self, part: str) -> list[int]:
+        """The ids of a run.  Letters need nothing of the tokenizer but its merges."""
+        found = self.parts.get(part)
+        if found is None:
+            found = ([x.id for x in self.merges.tokenize(part.lower().translate(self.alphabet))] if LETTERS.fullmatch(part)
+                     else self.tokenizer.encode(part, add_special_tokens=False).ids)
+            if len(self.parts) < MOST_PARTS:
+                self.parts[part] = found
+        return found
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the number of ids of each."""
-        while len(self.parts) > MOST_PARTS:
-            self.parts.popitem()
-        self.sizes = self.sizes[:MOST_PARTS]
-        self.ids = self.ids[:self.sizes.sum()]
         split = pc.split_pattern(texts, " ")
         words = split.flatten().dictionary_encode()
-        parts = list(map(runs, words.dictionary.to_pylist()))
-        numbers = np.fromiter(map(self.parts.__getitem__, chain.from_iterable(parts)), np.int64)
-        self.learn(list(islice(self.parts, len(self.sizes), None)))
-        ids, ends = chosen(self.ids, self.sizes, numbers)
-        ends = ends[np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))]
-        ids, ends = chosen(ids, np.diff(ends, prepend=0), words.indices.to_numpy())
+        known = pc.index_in(words.dictionary, value_set=self.words)
+        fresh = words.dictionary.filter(known.is_null())
+        found = [list(chain.from_iterable(map(self.part_ids, runs(word)))) for word in fresh.to_pylist()]
+        ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), "<u4")))
+        sizes = np.concatenate((self.sizes, np.fromiter(map(len, found), np.int64, len(found))))
+        numbers = known.fill_null(-1).to_numpy().astype(np.int64)
+        numbers[numbers < 0] = len(self.words) + np.arange(len(fresh))
+        if len(self.words) < MOST_PARTS:
+            self.words, self.ids, self.sizes = pa.concat_arrays([self.words, fresh]), ids, sizes
+        ids, ends = chosen(ids, sizes, numbers[words.indices.to_numpy()])
         return ids, np.diff(ends[np.cumsum(split.value_lengths().to_numpy())], prepend=0)
 
 

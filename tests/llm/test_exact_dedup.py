@@ -37,6 +37,9 @@ def test_later_batches_lose_against_the_index(spark, tmp_path):
     got = {r.doc_id: (r.keep_id, r.kept) for r in deduplicate(second, DigestIndex.open(spark, path, 4)).collect()}
     assert got == {1: (5, False), 2: (2, True), 3: (2, False)}
     assert DigestIndex.open(spark, path, 4).rows().count() == 3
+    again = deduplicate(second, DigestIndex.open(spark, path, 16))  # as with 4 buckets
+    assert {r.doc_id: (r.keep_id, r.kept) for r in again.collect()} == got
+    assert DigestIndex.open(spark, path, 7).rows().count() == 3
 
 
 def test_null_ids_repeated_rows_and_empty_tables(spark):
