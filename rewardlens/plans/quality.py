@@ -159,10 +159,13 @@ def late_receipts(spark: SparkSession, export_dir: str,
 # --------------------------------------------------------------------------
 
 def orphan_receipts(spark: SparkSession, export_dir: str) -> DataFrame:
-    """Receipts whose userId matches no user id (NULL userId included)."""
-    receipts = _docs(spark, export_dir, "receipt_docs").select("userId")
+    """Receipts whose userId matches no user id (NULL userId included).
+
+    Receipts are counted per user first, so a very active user is one row.
+    """
+    per_user = _docs(spark, export_dir, "receipt_docs").groupBy("userId").agg(F.count(F.lit(1)).alias("receipts"))
     users = _docs(spark, export_dir, "user_docs").select("_id").distinct()
-    return _one_count(orphans(receipts, users, "userId", "_id"))
+    return orphans(per_user, users, "userId", "_id").agg(F.coalesce(F.sum("receipts"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def orphan_users(spark: SparkSession, export_dir: str) -> DataFrame:

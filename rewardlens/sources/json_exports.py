@@ -64,10 +64,13 @@ RECEIPT_JSON_SCHEMA = T.StructType([
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, mode: str,
           multi_line: bool) -> DataFrame:
-    return (spark.read.schema(schema)
-            .option("mode", mode)
-            .option("multiLine", str(multi_line).lower())
-            .json(path))
+    if multi_line:
+        return spark.read.schema(schema).option("mode", mode).option("multiLine", "true").json(path)
+    lines = spark.read.text(path)
+    if any(name.endswith(".gz") for name in lines.inputFiles()):
+        lines = lines.hint("rebalance")  # one task unpacks a gzipped file; many parse its lines
+    parsed = F.from_json("value", schema, {"mode": mode})
+    return lines.where("trim(value) <> ''").select(parsed.alias("doc")).select("doc.*")
 
 
 def _unwrap(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -77,3 +77,10 @@ def test_state_activity_counts_a_repeated_user_once(spark, exports):
     rows = business.state_receipt_activity(spark, exports).collect()
     assert [(r["state"], r["users"], r["receipts"], r["finished_receipts"]) for r in rows] \
         == [("WI", 1, 10, 9)]
+
+
+def test_missing_item_flags_read_as_false(spark, tmp_path):
+    rows = [("a", '[{"deleted":true},{},{"deleted":false}]'), ("b", None)]
+    spark.createDataFrame(rows, "_id string, rewardsReceiptItemList string").write.parquet(f"{tmp_path}/receipt_docs.parquet")
+    got = quality.default_item_flags(spark, str(tmp_path)).orderBy("item_position").collect()
+    assert [tuple(r) for r in got] == [("a", 1, True), ("a", 2, False), ("a", 3, False)]

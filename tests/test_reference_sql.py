@@ -57,6 +57,7 @@ QUERIES = {
     "receipt_status_as_of": changes.receipt_status_as_of,
     "receipt_status_history": changes.receipt_status_history,
     "quality_issue_causes": causes.quality_issue_causes,
+    "resolve_item_brands": links.resolve_item_brands,
     "suggest_brand_links": links.suggest_brand_links,
     "brands_bought_together": products.brands_bought_together,
     "manufacturer_month_report": products.manufacturer_month_report,
