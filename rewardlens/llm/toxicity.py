@@ -13,7 +13,7 @@ logistic function turns a document's marginals into the probability that it
 is labelled toxic.
 
 Everything is learnt on the Spark driver from at most ``fit_rows`` labelled
-documents of at most FIT_CHARS characters; scoring reads every whole text.
+documents of any length; scoring reads every whole text.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from rewardlens.llm.corpus import annotated, read_table, text_or_empty
 from rewardlens.llm.words import NORMALISED, located, merged
 
 FIT_ROWS = 4000
-FIT_CHARS = 20_000
 # Documents of the sample that a toxic word must explain, and its least log-odds of being in toxic ones.
 LEAST_DOCUMENTS = 3
 LEAST_ODDS = np.log(5)
@@ -184,8 +183,7 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS
     for value in (0, 1):
         some = known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows // 2)
         chosen = some if chosen is None else chosen.union(some)
-    rows = (docs.select("doc_id", text_or_empty().alias("text")).where(F.length("text") <= FIT_CHARS)
-            .join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
+    rows = (docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
             .orderBy(F.xxhash64("text"), "text", "toxic").limit(fit_rows).collect())
     return learn([(r.text, r.toxic == 1) for r in rows], counts.get(1, 0) / max(1, sum(counts.values())))
 
