@@ -118,12 +118,12 @@ def apply_receipt_changes(spark: SparkSession, export_dir: str,
     root = _root(spark, export_dir, out_dir)
     docs = read_export(spark, export_dir, "receipt_docs")
     changes = read_export(spark, export_dir, "receipt_changes")
-    save_table(orphan_change_rows(changes, docs), root, "orphan_changes")
     seen = changes
     if table_exists(spark, root, "receipt_changes_seen"):
         seen = seen.unionByName(read_table(spark, root, "receipt_changes_seen"))
     save_table(distinct_changes(seen), root, "receipt_changes_seen")
     seen = read_table(spark, root, "receipt_changes_seen")
+    save_table(orphan_change_rows(seen, docs), root, "orphan_changes")
     save_table(applied_changes(model.receipt_table(docs), seen), root, "receipt_current")
     current = read_table(spark, root, "receipt_current")
     return current.select("receipt_id", "rewards_receipt_status", "points_earned",

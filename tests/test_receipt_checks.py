@@ -84,3 +84,11 @@ def test_missing_item_flags_read_as_false(spark, tmp_path):
     spark.createDataFrame(rows, "_id string, rewardsReceiptItemList string").write.parquet(f"{tmp_path}/receipt_docs.parquet")
     got = quality.default_item_flags(spark, str(tmp_path)).orderBy("item_position").collect()
     assert [tuple(r) for r in got] == [("a", 1, True), ("a", 2, False), ("a", 3, False)]
+
+
+def test_missing_deleted_flags_read_as_false(spark, out_dir):
+    items = [{"deleted": True}, {"deleted": False}, {"barcode": "1"}, None]
+    spark.createDataFrame([_receipt("r1", items), _receipt("r2", None)], RECEIPT_SCHEMA).write.parquet(
+        os.path.join(out_dir, "receipt_docs.parquet"))
+    got = quality.default_item_flags(spark, out_dir).collect()
+    assert {tuple(r) for r in got} == {("r1", 1, True), ("r1", 2, False), ("r1", 3, False), ("r1", 4, False)}

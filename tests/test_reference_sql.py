@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, data_dir
-from rewardlens.plans import business, causes, changes, links, model, products, quality, timelines, users
+from rewardlens.plans import business, causes, changes, links, model, products, published, quality, timelines, users
 from rewardlens.plans.reference_sql import reference_sql
 
 QUERIES = {
@@ -70,6 +70,7 @@ WRITING_QUERIES = {
     "build_receipt": model.build_receipt,
     "build_receipt_item": model.build_receipt_item,
     "load_model": model.load_model,
+    "publish_clean_model": published.publish_clean_model,
     "orphan_changes": changes.orphan_changes,
     "apply_receipt_changes": changes.apply_receipt_changes,
     "build_product_catalog": products.build_product_catalog,

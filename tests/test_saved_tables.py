@@ -46,6 +46,18 @@ def test_tied_change_of_a_later_feed_wins(spark, sf001, out_dir):
     assert got.where(f"receipt_id = '{receipt._id}'").first().rewards_receipt_status == "FINISHED"
 
 
+def test_quarantine_keeps_changes_of_earlier_feeds(spark, sf001, out_dir):
+    tables = {"receipt_docs": "_id", "receipt_changes": "change_id"}
+    write_part(spark, sf001, f"{out_dir}/first", 100, tables)
+    write_part(spark, sf001, f"{out_dir}/second", 100, tables)
+    spark.read.parquet(f"{out_dir}/first/receipt_changes.parquet").limit(0).write.mode("overwrite").parquet(
+        f"{out_dir}/second/receipt_changes.parquet")
+    changes.apply_receipt_changes(spark, f"{out_dir}/first", f"{out_dir}/model")
+    quarantined = rows(read_table(spark, f"{out_dir}/model", "orphan_changes"))
+    changes.apply_receipt_changes(spark, f"{out_dir}/second", f"{out_dir}/model")
+    assert rows(read_table(spark, f"{out_dir}/model", "orphan_changes")) == quarantined != []
+
+
 def test_failed_write_leaves_the_table(spark, out_dir):
     save_table(spark.range(5), out_dir, "t")
     with pytest.raises(Exception, match="on purpose"):
