@@ -45,6 +45,43 @@ NOTICES = {
     "all-rights-reserved": "All rights reserved",
 }
 
+# Full and short names of other licenses, which must stand word by word.
+NAMES = {
+    "GNU Lesser General Public License": "lgpl",
+    "GNU Affero General Public License": "agpl",
+    "Mozilla Public License": "mpl",
+    "Eclipse Public License": "epl",
+    "BSD License": "bsd",
+    "2-Clause BSD": "bsd-2-clause",
+    "BSD 2-Clause": "bsd-2-clause",
+    "3-Clause BSD": "bsd-3-clause",
+    "BSD 3-Clause": "bsd-3-clause",
+    "ISC License": "isc",
+    "Boost Software License": "bsl",
+    "zlib License": "zlib",
+    "MIT licensed": "mit",
+    "licensed under MIT": "mit",
+    "released under MIT": "mit",
+    "GPL v2": "gpl-2.0",
+    "GPL v3": "gpl-3.0",
+    "GPL 2.0": "gpl-2.0",
+    "GPL 3.0": "gpl-3.0",
+    "LGPL 2.1": "lgpl-2.1",
+    "LGPL 3.0": "lgpl-3.0",
+    "AGPL 3.0": "agpl-3.0",
+    "under GPLv2": "gpl-2.0",
+    "under GPLv3": "gpl-3.0",
+    "under the GPLv2": "gpl-2.0",
+    "under the GPLv3": "gpl-3.0",
+    "GPLv2 license": "gpl-2.0",
+    "GPLv3 license": "gpl-3.0",
+    "free and unencumbered software released into the public domain": "unlicense",
+}
+# The identifiers that source files state after "SPDX-License-Identifier:".
+NAMES |= {f"SPDX-License-Identifier: {name}": name.lower() for name in (
+    "MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib", "Unlicense", "MPL-2.0", "EPL-2.0", "BSL-1.0",
+    "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")}
+
 # Short names of the Creative Commons licenses, which must stand word by word.
 SHORT_NAMES = {
     "CC BY-SA": "cc-by-sa",
@@ -79,6 +116,7 @@ def template_pairs(spark: SparkSession) -> DataFrame:
     """
     templates = [(text, name, name, True) for text, name in PHRASES.items()]
     templates += [(text, "short name", name, True) for text, name in SHORT_NAMES.items()]
+    templates += [(text, f"name: {text}", name, True) for text, name in NAMES.items()]
     templates += [(text, name, name, False) for name, text in NOTICES.items()]
     rows = []
     for number, (text, family, label, exact) in enumerate(templates):
@@ -95,7 +133,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, n_base (places where a phrase of PHRASES stands),
     first_word and last_word (where the first and the last of them start),
-    base_labels, notices (labels of NOTICES and SHORT_NAMES found) and score (the best verified
+    base_labels, notices (labels of NOTICES, NAMES and SHORT_NAMES found) and score (the best verified
     share of a template).  NULL and empty texts have no words.  Rows are told
     apart by their place in the scan, so repeated or NULL ids do no harm.
     """
@@ -120,7 +158,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     longest = F.max(F.when(whole, F.length("label"))).over(family.rangeBetween(0, 0))
     spans = votes.select("row", "doc_id", "n_words", "family", "label", "exact", "diagonal", (held / F.col("pairs")).alias("share"),
                          (whole & (F.length("label") == longest)).alias("stands"))
-    is_name = F.col("stands") & (F.col("family") == "short name")
+    is_name = F.col("stands") & ((F.col("family") == "short name") | F.col("family").startswith("name: "))
     is_base = F.col("stands") & ~is_name
     is_notice = is_name | ~F.col("exact") & (F.col("label") != "") & (F.col("share") >= LEAST_SHARE)
     return spans.groupBy("row", "doc_id", "n_words").agg(

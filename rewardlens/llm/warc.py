@@ -4,8 +4,9 @@ Every record is a gzip member of its own.  A page whose payload equals that of
 a page with a smaller id becomes a revisit record, which refers to that page
 instead of repeating the payload.
 
-The reader checks each member, header, length and digest.  After a failed
-check it searches for the next gzip member or version line from which a whole
+The reader takes archives of any writer: records of all types, with any ids,
+with or without digests.  It checks each member, header and length, and SHA-1
+digests where they are given.  After a failed check it searches for the next gzip member or version line from which a whole
 valid record can be read, goes on from there, and reports the bytes between as
 a quarantined gap.
 """
@@ -34,8 +35,8 @@ START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 BLANK_LINE = re.compile(rb"\r\n\r\n")
 
-RECORD = """archive string, begin long, end long, error string, page_id long, record_type string, refers_to long,
-            url string, payload_bytes long, payload_digest string, payload binary"""
+RECORD = """archive string, begin long, end long, error string, record_id string, page_id long, record_type string,
+            refers_to_id string, refers_to long, url string, payload_bytes long, payload_digest string, payload binary"""
 
 
 def digest(payload: bytes) -> str:
@@ -76,29 +77,64 @@ def member(data: memoryview, begin: int) -> tuple[bytes, int]:
     return b"".join(out), min(at, len(data)) - len(reader.unused_data)
 
 
+def header_fields(lines: bytes) -> dict[str, str]:
+    """Header lines by name in lower case; a line that begins with white space goes on with the one before."""
+    fields = {}
+    for line in re.sub(r"\r\n[ \t]+", " ", lines.decode("utf-8")).split("\r\n"):
+        name, colon, value = line.partition(":")
+        if colon:
+            fields[name.strip().lower()] = value.strip()
+    return fields
+
+
+def check_digest(stated: str | None, content: bytes, fault: str) -> None:
+    """Raises ValueError if a SHA-1 digest is stated, in base 32 or hexadecimal digits, and isn't that of ``content``."""
+    kind, _, value = (stated or "").partition(":")
+    if kind.lower() == "sha1":
+        own = hashlib.sha1(content).digest()
+        if value.upper() not in (base64.b32encode(own).decode(), own.hex().upper()):
+            raise ValueError(fault)
+
+
+def page_number(record_id: str | None) -> int | None:
+    """The page_id in a record id that ``record`` wrote; other ids have none."""
+    number = re.fullmatch(r"<urn:page:(-?\d+)>", record_id or "")
+    return int(number[1]) if number else None
+
+
 def parse(data: bytes | memoryview, begin: int = 0) -> tuple[dict, int]:
-    """The record at ``begin`` of uncompressed data, and its end.  Raises ValueError if a check fails."""
+    """The record at ``begin`` of uncompressed data, and its end.  Raises ValueError if a check fails.
+
+    The payload of an HTTP message is what follows its header, as sent; that
+    of other records is their whole block.  Revisits have none, but may state
+    its length and digest.
+    """
     # A header has no greatest length, as URLs have none.
     blank = BLANK_LINE.search(data, begin) if VERSION.match(data, begin) else None
     if not blank:
         raise ValueError("no record header")
-    fields = dict(x.split(": ", 1) for x in bytes(data[begin:blank.start()]).decode("utf-8").split("\r\n")[1:])
+    fields = header_fields(bytes(data[begin:blank.start()]))
     start = blank.end()
-    end = start + int(fields["Content-Length"])
-    block = bytes(data[start:end])
+    end = start + int(fields["content-length"])
     if bytes(data[end:end + 4]) != b"\r\n\r\n":
         raise ValueError("wrong length")
-    if fields["WARC-Block-Digest"] != f"sha1:{digest(block)}":
-        raise ValueError("wrong block digest")
-    http, _, payload = block.partition(b"\r\n\r\n")
-    size = int(re.search(rb"Content-Length: (\d+)", http)[1])
-    revisit = fields["WARC-Type"] == "revisit"
-    if not revisit and (len(payload) != size or fields["WARC-Payload-Digest"] != f"sha1:{digest(payload)}"):
-        raise ValueError("wrong payload")
-    page = {k: int(v) if (v := fields.get(f, "")[10:-1]) else None
-            for k, f in (("page_id", "WARC-Record-ID"), ("refers_to", "WARC-Refers-To"))}
-    return page | {"record_type": fields["WARC-Type"], "url": fields["WARC-Target-URI"], "payload_bytes": size,
-                   "payload_digest": fields["WARC-Payload-Digest"][5:], "payload": None if revisit else payload}, end + 4
+    block, kind, stated = bytes(data[start:end]), fields["warc-type"], fields.get("warc-payload-digest")
+    check_digest(fields.get("warc-block-digest"), block, "wrong block digest")
+    http, payload = {}, block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        head, _, payload = block.partition(b"\r\n\r\n")
+        http = header_fields(head.decode("latin-1").encode())
+    if kind == "revisit":
+        size = http.get("content-length", "")
+        payload, size, own = None, int(size) if size.isdecimal() else None, (stated or "").removeprefix("sha1:") or None
+    else:
+        # Writers disagree whether the digest of a payload sent in chunks is taken before or after joining them.
+        if "transfer-encoding" not in http and "warc-truncated" not in fields:
+            check_digest(stated, payload, "wrong payload")
+        size, own = len(payload), digest(payload)
+    ids = {"record_id": fields.get("warc-record-id"), "refers_to_id": fields.get("warc-refers-to")}
+    return ids | {"page_id": page_number(ids["record_id"]), "refers_to": page_number(ids["refers_to_id"]), "record_type": kind,
+                  "url": fields.get("warc-target-uri"), "payload_bytes": size, "payload_digest": own, "payload": payload}, end + 4
 
 
 def read_at(data: memoryview, begin: int) -> tuple[dict, int]:
@@ -177,7 +213,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record and every quarantined gap of the archives in ``path``.
 
     ``begin`` and ``end`` are byte offsets.  ``error`` says why a gap couldn't
-    be read, and is NULL for records.  Revisits have no payload.
+    be read, and is NULL for records.  Revisits have no payload.  ``page_id``
+    and ``refers_to`` are set where ``write_archives`` wrote the record.
     """
     names = [x.split()[0] for x in RECORD.split(",")]
 
@@ -197,7 +234,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _table(rows: list[dict], names: list[str]) -> pa.RecordBatch:
-    kinds = {"payload": pa.binary()} | dict.fromkeys(("archive", "error", "record_type", "url", "payload_digest"), pa.string())
+    kinds = {"payload": pa.binary()} | dict.fromkeys(("archive", "error", "record_id", "record_type", "refers_to_id", "url", "payload_digest"), pa.string())
     return pa.RecordBatch.from_arrays([pa.array([r.get(n) for r in rows], kinds.get(n, pa.int64())) for n in names], names)
 
 

@@ -46,6 +46,20 @@ def test_short_creative_commons_names(spark):
     assert all(r.score == (1 if r.notices else 0) and r.n_base == 0 for r in got.values())
 
 
+def test_names_and_identifiers(spark):
+    wanted = {
+        "// SPDX-License-Identifier: MIT": ["mit"], "SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3.0"],
+        "BSD 3-Clause License": ["bsd-3-clause"], "the 2-clause BSD license": ["bsd", "bsd-2-clause"], "ISC License": ["isc"],
+        "MIT licensed": ["mit"], "Released under the GPLv3.": ["gpl-3.0"], "GNU Lesser General Public License": ["lgpl"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"], "GPL, perhaps, v 3": [],
+        "free software released into the public": [], "BSD": [],
+        "She studied under MIT professors": [], "Code is licensed under MIT": ["mit"],
+    }
+    docs = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    got = {r.doc_id: r.notices for r in licenses.scan_licenses(docs).collect()}
+    assert {text: got[i] for i, text in enumerate(wanted)} == wanted
+
+
 def test_null_ids_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "mit license"), (None, "x"), (3, "mit license"), (3, "mit license")], "doc_id long, text string")
     assert sorted(r.n_base for r in licenses.scan_licenses(docs).collect()) == [0, 1, 1, 1]

@@ -55,3 +55,35 @@ def test_salvage_after_damage():
     gaps = [(r["begin"], r["end"]) for r in found if "error" in r]
     assert gaps == [(starts[1], starts[2]), (starts[3], starts[4]), (starts[5], starts[6] + 4)]
     assert list(warc.records(b"")) == []
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    # Records made up for the test, as crawlers write them.
+    page = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hi</p>"
+    sha = hashlib.sha1(b"<p>hi</p>")
+    made = [
+        ({"WARC-Type": "warcinfo", "Content-Type": "application/warc-fields"}, b"software: crawler\r\n"),
+        ({"WARC-Type": "request", "WARC-Target-URI": "http://a/", "Content-Type": "application/http; msgtype=request"}, b"GET / HTTP/1.1\r\n\r\n"),
+        ({"warc-type": "response", "WARC-Target-URI": "http://a/", "Content-Type": "application/http; msgtype=response",
+          "WARC-Payload-Digest": "sha1:" + base64.b32encode(sha.digest()).decode()}, page),
+        ({"WARC-Type": "response", "Content-Type": "application/http", "WARC-Payload-Digest": "sha1:" + sha.hexdigest()}, page),
+        ({"WARC-Type": "response", "Content-Type": "application/http", "WARC-Payload-Digest": "sha1:" + sha.hexdigest()}, page + b"!"),
+        ({"WARC-Type": "revisit", "WARC-Refers-To": "<urn:uuid:2>", "Content-Type": "application/http"}, b"HTTP/1.1 304 Not Modified\r\n\r\n"),
+        ({"WARC-Type": "resource", "WARC-Target-URI": "file:a\r\n b", "Content-Type": "text/plain"}, b"\r\n\r\n"),
+        ({"WARC-Type": "metadata", "WARC-Block-Digest": "sha256:00"}, b""),
+    ]
+    parts = []
+    for i, (fields, block) in enumerate(made):
+        lines = {"WARC-Record-ID": f"<urn:uuid:{i}>"} | fields | {"Content-Length": len(block)}
+        parts.append(b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in lines.items()).encode() + b"\r\n" + block + b"\r\n\r\n")
+    (tmp_path / "plain.warc").write_bytes(b"".join(parts))
+    (tmp_path / "zipped.warc.gz").write_bytes(b"".join(map(gzip.compress, parts)))
+    rows = warc.read_archives(spark, str(tmp_path)).orderBy("archive", "begin").collect()
+    assert len(rows) == 2 * len(made)
+    for found in (rows[:len(made)], rows[len(made):]):
+        assert [r.error for r in found] == [None] * 4 + ["wrong payload"] + [None] * 3
+        assert [r.record_id for r in found if not r.error] == [f"<urn:uuid:{i}>" for i in (0, 1, 2, 3, 5, 6, 7)]
+        assert [r.payload and bytes(r.payload) for r in found if not r.error] == [
+            b"software: crawler\r\n", b"", b"<p>hi</p>", b"<p>hi</p>", None, b"\r\n\r\n", b""]
+        assert found[5].refers_to_id == "<urn:uuid:2>" and found[6].url == "file:a b"
+        assert not any(r.page_id for r in found)
