@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from rewardlens.plans import changes, model, users
-from rewardlens.sources.sinks import read_table, save_table
+from rewardlens.sources.sinks import read_table, save_table, saved_path
 from rewardlens.streaming import receipts as stream_receipts
 
 
@@ -67,6 +70,16 @@ def test_failed_write_leaves_the_table(spark, out_dir):
     assert read_table(spark, out_dir, "t").count() == 2
 
 
+def test_other_readers_get_each_row_once(spark, out_dir):
+    for count in (5, 3):
+        save_table(spark.range(count), out_dir, "t")
+    path = saved_path(spark, out_dir, "t")
+    assert duckdb.sql(f"SELECT count(*) FROM '{path}/*.parquet'").fetchall() == [(3,)]
+    assert pq.read_table(path).column_names == ["id"]
+    with pytest.raises(AnalysisException):  # not the rows of both versions
+        spark.read.parquet(os.path.join(out_dir, "t"))
+
+
 def test_stream_and_batch_model_keep_apart(spark, sf001, out_dir):
     total = spark.read.parquet(os.path.join(sf001, "receipt_docs.parquet")).count()
     for job in (stream_receipts.stream_receipt_ingest, model.load_model, stream_receipts.stream_receipt_ingest):
