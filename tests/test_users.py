@@ -9,6 +9,7 @@ from compare import data_dir
 from pyspark.sql import functions as F
 
 from rewardlens.plans import users
+from rewardlens.sources.sinks import saved_path
 
 USER_DOCS = ("_id string, active boolean, createdDate long, lastLogin long, role string, "
              "signUpSource string, state string")
@@ -54,7 +55,7 @@ def test_salvage_statuses_and_fields(spark, out_dir):
     assert by_line[4]["state"] == "IL" and by_line[4]["last_login_datetime"] is None
     for n in (5, 6, 7, 8, 10):
         assert by_line[n]["user_id"] is None and by_line[n]["role"] is None
-    quarantine = spark.read.parquet(os.path.join(out_dir, "model", "user_export_quarantine"))
+    quarantine = spark.read.parquet(saved_path(spark, os.path.join(out_dir, "model"), "user_export_quarantine"))
     assert sorted(r["line_no"] for r in quarantine.collect()) == [5, 6, 7, 8, 10]
     assert quarantine.where(F.col("line_no") == 10).first()["line"] == "\x00" * 12
 
