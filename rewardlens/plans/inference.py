@@ -21,10 +21,9 @@ broadcast whole:
   ``confidence`` is that code's posterior when every code without votes keeps
   its prior mass.
 
-Scoring joins item tokens to the token table (broadcast only when its
-measured size allows, otherwise a shuffled join whose hot tokens adaptive
-execution splits) and regroups by item; an item's group holds at most its
-own distinct tokens.  The smoothing is chosen by accuracy on a held-out
+Scoring streams item tokens past the hashed token table, so a frequent token's
+rows are never held or sorted in one task, and then deals the votes out by
+item; an item's group holds at most its own distinct tokens.  The smoothing is chosen by accuracy on a held-out
 fifth of the coded items, all candidates scored in one pass.
 """
 
@@ -152,10 +151,12 @@ def _token_votes(model_tokens: DataFrame, items: DataFrame, key: list[str],
                  keep: list[str]) -> DataFrame:
     """One row per item and distinct token, with the token's vote (NULL if none).
 
-    An item without tokens keeps one row whose token is NULL.
+    An item without tokens keeps one row whose token is NULL.  The rows are dealt
+    out by ``key`` before they are grouped: after the join a task holds few tokens of
+    many items, so grouping there would keep a frequent token's rows without reducing them.
     """
     toks = items.select(*key, *keep, F.explode_outer(F.array_distinct("tokens")).alias("token"))
-    return toks.join(model_tokens, "token", "left")
+    return toks.join(model_tokens.hint("shuffle_hash"), "token", "left").drop("token").repartition(*key)
 
 
 def _evidence(smoothing: float) -> Column:

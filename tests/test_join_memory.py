@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
-from rewardlens.plans import business
+from rewardlens.plans import business, inference
 
 
 def _plan(df) -> str:
@@ -21,3 +21,18 @@ def test_cohort_joins_hold_only_the_cohort(spark):
                              (business.cohort_transactions(receipts, cohort), ("A", 2))):
         assert "ShuffledHashJoin" in _plan(answer)
         assert [tuple(row) for row in answer.collect()] == [expected]
+
+
+def _token_model(spark) -> inference.BrandCodeModel:
+    tokens = spark.createDataFrame([("word:cola", "COLA", 9, 9, 0.1)],
+                                   "token string, vote_code string, n_best long, n_token long, vote_prior double")
+    return inference.BrandCodeModel(tokens, "OTHER", 0.5, 1.0)
+
+
+def test_item_tokens_stream_past_the_token_table(spark):
+    items = spark.createDataFrame([("r1", 1, ["word:cola", "word:x"]), ("r1", 2, ["word:x"]), ("r2", 1, [])],
+                                  "receipt_id string, item_position int, tokens array<string>")
+    filled = inference.predict_brand_codes(_token_model(spark), items, keep=())
+    assert "ShuffledHashJoin" in _plan(filled)
+    assert {(r["receipt_id"], r["item_position"]): r["inferred_brand_code"] for r in filled.collect()} == {
+        ("r1", 1): "COLA", ("r1", 2): "OTHER", ("r2", 1): "OTHER"}
