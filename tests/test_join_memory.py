@@ -36,3 +36,11 @@ def test_item_tokens_stream_past_the_token_table(spark):
     assert "ShuffledHashJoin" in _plan(filled)
     assert {(r["receipt_id"], r["item_position"]): r["inferred_brand_code"] for r in filled.collect()} == {
         ("r1", 1): "COLA", ("r1", 2): "OTHER", ("r2", 1): "OTHER"}
+
+
+def test_votes_are_dealt_out_by_item_before_they_are_grouped(spark):
+    items = spark.createDataFrame([("r1", 1, ["word:cola", "word:x"])],
+                                  "receipt_id string, item_position int, tokens array<string>")
+    votes = inference._token_votes(_token_model(spark).tokens, items, list(inference.ITEM_KEY), [])
+    for plan in (_plan(votes), _plan(votes.groupBy(*inference.ITEM_KEY, "vote_code").count())):
+        assert plan.count("Exchange hashpartitioning(receipt_id") == 1
