@@ -102,23 +102,26 @@ def read_user_json(spark: SparkSession, path: str, mode: str = "FAILFAST",
 def _items_by_any_case(docs: DataFrame) -> DataFrame:
     """Turn the item list's JSON text into typed items, whatever the case of its field names.
 
-    The spellings in use come from a pass over the names alone.  If an item
-    has a field in several spellings, the first in code point order counts.
+    If an item has a field filled in several spellings, the first in code point
+    order counts.  Each item is resolved by itself, so the documents are read once.
     """
     listed = F.from_json("rewardsReceiptItemList", "array<map<string,string>>")
-    fields = item_schema().fields
-    names = (docs.select(F.explode(listed).alias("item")).select(F.explode(F.map_keys("item")).alias("name"))
-             .where(F.lower("name").isin([f.name.lower() for f in fields])).distinct())
-    spellings: dict[str, list[str]] = {}
-    for row in sorted(names.collect()):
-        spellings.setdefault(row["name"].lower(), []).append(row["name"])
+
+    def filled(item):
+        entries = F.transform(F.map_entries(item), lambda e, i: F.struct(e["key"], i.alias("i"), e["value"]))
+        return F.array_sort(F.filter(entries, lambda e: e["value"].isNotNull()))
+
+    def named(entries):
+        return F.struct(F.transform(entries, lambda e: F.lower(e["key"])).alias("names"),
+                        entries.getField("value").alias("values"))
 
     def typed(item):
         return F.struct(*[
-            F.coalesce(F.lit(None), *[item[name] for name in spellings.get(f.name.lower(), [])])
-            .cast("string").try_cast(f.dataType).alias(f.name) for f in fields])
+            F.get(item["values"], (F.array_position(item["names"], f.name.lower()) - 1).cast("int"))
+            .try_cast(f.dataType).alias(f.name) for f in item_schema().fields])
 
-    return docs.withColumn("rewardsReceiptItemList", F.transform(listed, typed))
+    items = F.transform(F.transform(F.transform(listed, filled), named), typed)
+    return docs.withColumn("rewardsReceiptItemList", items)
 
 
 def read_receipt_json(spark: SparkSession, path: str, mode: str = "FAILFAST",

@@ -10,6 +10,7 @@ import json
 import os
 
 from rewardlens.plans.model import load_json_exports
+from rewardlens.sources.json_exports import read_receipt_json
 
 BRAND = {"_id": {"$oid": "b1"}, "barcode": "0511", "brandCode": "ACME", "name": "Acme",
          "cpg": {"$id": {"$oid": "c1"}, "$ref": "Cogs"}}
@@ -33,3 +34,16 @@ def test_model_from_json_files(spark, out_dir):
     items = spark.sql("SELECT barcode, CAST(final_price AS STRING), quantity_purchased, deleted FROM receiptitem")
     assert [tuple(r) for r in items.collect()] == [("0511", "7.50", 2, True)] * 2
     assert spark.sql("SELECT receipt_item_id, receipt_id FROM receiptitem ORDER BY 1").collect() == [(1, "r1"), (2, "r2")]
+
+
+def test_item_fields_in_several_spellings_take_no_pass_of_their_own(spark, out_dir):
+    path = os.path.join(out_dir, "receipts.json")
+    items = [{"barcode": "3", "Barcode": "2", "BARCODE": None, "deleted": "x"}, None, {"quantitypurchased": 4, "other": 1}]
+    with open(path, "w") as file:
+        file.write(json.dumps({"_id": {"$oid": "r1"}, "rewardsReceiptItemList": items}))
+    spark.sparkContext.setJobGroup("read receipts", "read receipts")
+    receipts = read_receipt_json(spark, path)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("read receipts")
+    read = receipts.first()["rewardsReceiptItemList"]
+    assert [(i["barcode"], i["deleted"], i["quantityPurchased"]) for i in read] == [
+        ("2", None, None), (None, None, None), (None, None, 4)]
