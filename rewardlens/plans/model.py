@@ -41,6 +41,9 @@ RECEIPT_ITEM_COLUMNS = ["receipt_item_id", "receipt_id"] + [m for _, m, _ in ITE
 
 MODEL_TABLES = ("brand", "user", "receipt", "receiptitem")
 
+# Item lines whose documents one task takes in, on average, to number them.
+ITEMS_PER_TASK = 250_000
+
 
 def brand_table(brand_docs: DataFrame) -> DataFrame:
     """Brand documents as the typed brand table."""
@@ -119,6 +122,22 @@ def _list_length(receipt_docs: DataFrame):
     return F.greatest(F.coalesce(n, F.lit(0)), F.lit(0))
 
 
+def _item_counts(receipt_docs: DataFrame) -> DataFrame:
+    """(receipt_id, _doc_key, _n): the number of items of each receipt document that has any.
+
+    These key rows are materialised once, so the list text is tokenised by
+    one pass instead of by both the range sampling and the numbering pass.
+    """
+    keys = receipt_docs.select(F.col("_id").alias("receipt_id"),
+                               _list_key(receipt_docs).alias("_doc_key"),
+                               _list_length(receipt_docs).alias("_n"))
+    return keys.where(F.col("_n") > 0).checkpoint(eager=True)
+
+
+def _offsets(counts: DataFrame, num_ranges: int | None) -> DataFrame:
+    return with_running_offsets(counts, ["receipt_id", "_doc_key"], "_n", "_offset", num_ranges).drop("_n")
+
+
 def item_id_offsets(receipt_docs: DataFrame, num_ranges: int | None = None) -> DataFrame:
     """(receipt_id, _doc_key, _offset): items numbered before each receipt document.
 
@@ -127,21 +146,22 @@ def item_id_offsets(receipt_docs: DataFrame, num_ranges: int | None = None) -> D
     its 1-based position.  Only these small key rows are range-partitioned
     and checkpointed.
     """
-    keys = receipt_docs.select(F.col("_id").alias("receipt_id"),
-                               _list_key(receipt_docs).alias("_doc_key"),
-                               _list_length(receipt_docs).alias("_n"))
-    # The key rows are materialised once, so the list text is tokenised by
-    # one pass instead of by both the range sampling and the numbering pass.
-    keys = keys.where(F.col("_n") > 0).checkpoint(eager=True)
-    offsets = with_running_offsets(keys, ["receipt_id", "_doc_key"], "_n", "_offset", num_ranges)
-    return offsets.drop("_n")
+    return _offsets(_item_counts(receipt_docs), num_ranges)
 
 
 def receipt_item_table(receipt_docs: DataFrame, fields=None,
                        num_ranges: int | None = None) -> DataFrame:
-    """Item rows with dense ids 1..N ordered by receipt id, then list position."""
-    offsets = item_id_offsets(receipt_docs, num_ranges)
+    """Item rows with dense ids 1..N ordered by receipt id, then list position.
+
+    The documents meet their offsets in as many tasks as the number of items
+    asks for, so what one task reads doesn't grow with the export.
+    """
+    counts = _item_counts(receipt_docs)
+    offsets = _offsets(counts, num_ranges)
     docs = receipt_docs.select("_id", ITEM_LIST, _list_key(receipt_docs).alias("_doc_key"))
+    tasks = -(-(counts.agg(F.sum("_n")).first()[0] or 0) // ITEMS_PER_TASK)
+    if tasks > int(receipt_docs.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        docs = docs.repartition(tasks, "_id", "_doc_key")
     keyed = docs.join(offsets, (docs["_id"] == offsets["receipt_id"])
                       & (docs["_doc_key"] == offsets["_doc_key"])).drop(offsets["_doc_key"])
     keyed = keyed.drop("receipt_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from compare import data_dir
@@ -23,3 +25,14 @@ def test_item_ids_are_dense_and_partitioning_free(spark):
                   F.max("receipt_item_id").alias("hi"),
                   F.count_distinct("receipt_item_id").alias("distinct")).first()
     assert (stats["lo"], stats["hi"], stats["distinct"]) == (1, stats["n"], stats["n"])
+
+
+def test_documents_are_numbered_in_more_tasks_when_there_are_more_items(spark, monkeypatch):
+    monkeypatch.setattr(model, "ITEMS_PER_TASK", 2)
+    docs = spark.createDataFrame([(f"r{i:02}", '[{"barcode":"1"},{"barcode":"2"}]') for i in range(30)],
+                                 "_id string, rewardsReceiptItemList string")
+    table = model.receipt_item_table(docs, ["barcode"])
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(_id#\d+, _doc_key#\d+L, 30\)", plan)) == 1
+    rows = sorted(tuple(row) for row in table.collect())
+    assert rows == [(2 * i + k, f"r{i:02}", str(k)) for i in range(30) for k in (1, 2)]
