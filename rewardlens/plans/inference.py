@@ -23,7 +23,8 @@ broadcast whole:
 
 Scoring streams item tokens past the hashed token table, so a frequent token's
 rows are never held or sorted in one task, and then deals the votes out by
-item; an item's group holds at most its own distinct tokens.  The smoothing is chosen by accuracy on a held-out
+item; an item's group holds at most its own distinct tokens, and more votes
+are dealt to more tasks.  The smoothing is chosen by accuracy on a held-out
 fifth of the coded items, all candidates scored in one pass.
 """
 
@@ -40,6 +41,8 @@ from rewardlens.sources.exports import default_output_root, read_export
 # Candidate smoothing strengths (pseudo-items), chosen by held-out accuracy.
 SMOOTHING_GRID = (10.0, 1.0, 0.1)
 
+# Token votes that one task groups by item, on average.
+VOTES_PER_TASK = 500_000
 
 # A token no item text can produce (tokens carry a "kind:" prefix); one per
 # item, it counts items per code alongside the token counts.
@@ -147,6 +150,22 @@ class BrandCodeModel:
         self.smoothing = smoothing
 
 
+def _deal_out(votes: DataFrame, n_votes: int, key: list[str]) -> DataFrame:
+    """``votes`` with those of an item together, in as many tasks as their number asks for.
+
+    Spark writes a shuffle of up to ``bypassMergeThreshold`` partitions straight to
+    files, but holds a task's rows in memory to sort them for more; so only a session
+    that asks for more shuffle partitions gets more.
+    """
+    spark = votes.sparkSession
+    tasks = -(-n_votes // VOTES_PER_TASK)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return votes.repartition(*key)
+    unsorted = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return votes.repartition(min(tasks, max(partitions, unsorted)), *key)
+
+
 def _token_votes(model_tokens: DataFrame, items: DataFrame, key: list[str],
                  keep: list[str]) -> DataFrame:
     """One row per item and distinct token, with the token's vote (NULL if none).
@@ -156,7 +175,9 @@ def _token_votes(model_tokens: DataFrame, items: DataFrame, key: list[str],
     many items, so grouping there would keep a frequent token's rows without reducing them.
     """
     toks = items.select(*key, *keep, F.explode_outer(F.array_distinct("tokens")).alias("token"))
-    return toks.join(model_tokens.hint("shuffle_hash"), "token", "left").drop("token").repartition(*key)
+    votes = toks.join(model_tokens.hint("shuffle_hash"), "token", "left").drop("token")
+    n_votes = items.agg(F.sum(F.greatest(F.size("tokens"), F.lit(1)))).first()[0] or 0
+    return _deal_out(votes, n_votes, key)
 
 
 def _evidence(smoothing: float) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from decimal import Decimal
 
 from rewardlens.plans import business, inference
@@ -44,3 +45,13 @@ def test_votes_are_dealt_out_by_item_before_they_are_grouped(spark):
     votes = inference._token_votes(_token_model(spark).tokens, items, list(inference.ITEM_KEY), [])
     for plan in (_plan(votes), _plan(votes.groupBy(*inference.ITEM_KEY, "vote_code").count())):
         assert plan.count("Exchange hashpartitioning(receipt_id") == 1
+
+
+def test_more_votes_are_grouped_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(inference, "VOTES_PER_TASK", 2)
+    items = spark.createDataFrame([(f"r{i:02}", 1, ["word:cola", "word:x"]) for i in range(29)] + [("r29", 1, None), ("r30", 1, [])],
+                                  "receipt_id string, item_position int, tokens array<string>")
+    filled = inference.predict_brand_codes(_token_model(spark), items, keep=())
+    assert re.findall(r"Exchange hashpartitioning\(receipt_id#\d+, item_position#\d+, (\d+)\)", _plan(filled)) == ["30"]
+    assert sorted((r["receipt_id"], r["inferred_brand_code"]) for r in filled.collect()) == [
+        (f"r{i:02}", "COLA" if i < 29 else "OTHER") for i in range(31)]
